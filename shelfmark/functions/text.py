@@ -33,7 +33,7 @@ def clean_field(col: Column | str) -> Column:
 
 
 # A price written as digits with an optional point and at most two decimals.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
 
 
 def valid_price(col: Column) -> Column:
