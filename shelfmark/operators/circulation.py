@@ -55,6 +55,9 @@ class RequestResult:
     loans: DataFrame         # issued_status with the new loans appended
     returns: DataFrame       # return_status with the new returns appended
     books: DataFrame         # books with final statuses
+    new_loans: DataFrame     # the loans this run added
+    new_returns: DataFrame   # the returns this run added
+    status_writes: DataFrame  # isbn, status, seq: the last status each touched book received
     checkouts: DataFrame     # per checkout request: seq, issued_id, isbn, member_id, outcome
     return_outcomes: DataFrame  # per return request: seq, return_id, issued_id, outcome
 
@@ -80,9 +83,16 @@ def _present(df: DataFrame, col: str, alias: str, flag: str) -> DataFrame:
             .withColumn(flag, F.lit(True)))
 
 
-def judge_checkouts(issues: DataFrame, lib: Library) -> DataFrame:
-    """Checkout requests with the first failing state-free rule (or NULL)."""
-    stored = _present(lib.loans, "issued_id", "issued_id", "_stored")
+def judge_checkouts(issues: DataFrame, lib: Library, used_ids: DataFrame | None = None) -> DataFrame:
+    """Checkout requests with the first failing state-free rule (or NULL).
+
+    used_ids (issued_id): ids taken by checkout requests of earlier batches,
+    refused ones included; they count as used like stored loan ids.
+    """
+    taken = lib.loans.select("issued_id")
+    if used_ids is not None:
+        taken = taken.unionByName(used_ids.select("issued_id"))
+    stored = _present(taken, "issued_id", "issued_id", "_stored")
     members = _present(lib.members, "member_id", "member_id", "_member")
     staff = _present(lib.employees, "emp_id", "emp_id", "_emp")
     books = lib.books.select("isbn", F.lit(True).alias("_book"), "book_title",
@@ -101,14 +111,18 @@ def judge_checkouts(issues: DataFrame, lib: Library) -> DataFrame:
                        "book_title", "initial", rule.alias("rule"))
 
 
-def judge_returns(returns_req: DataFrame, lib: Library, checkouts: DataFrame) -> DataFrame:
+def judge_returns(returns_req: DataFrame, lib: Library, checkouts: DataFrame,
+                  used_ids: DataFrame | None = None) -> DataFrame:
     """Return requests with their state-free rule and what they return.
 
     kind_of_loan: 'stored' (a loan in issued_status), 'new' (the issued_id of an
     earlier checkout request of this run that passed the state-free rules; it
     counts only if that checkout is issued), or NULL (unknown loan).
     """
-    stored_returns = _present(lib.returns, "return_id", "return_id", "_stored")
+    taken = lib.returns.select("return_id")
+    if used_ids is not None:
+        taken = taken.unionByName(used_ids.select("return_id"))
+    stored_returns = _present(taken, "return_id", "return_id", "_stored")
     stored_loans = _present(lib.loans, "issued_id", "issued_id", "_loan")
     candidates = (checkouts.where(F.col("rule").isNull())
                   .select("issued_id", F.col("seq").alias("target_seq"),
@@ -228,11 +242,16 @@ def resolve_events(events: DataFrame, initial: DataFrame, rows_per_bucket: int =
 
 
 def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
-                   rows_per_bucket: int = 1_000_000) -> RequestResult:
-    """Applies checkout and return requests together, as if called one at a time in seq order."""
+                   rows_per_bucket: int = 1_000_000, used_issue_ids: DataFrame | None = None,
+                   used_return_ids: DataFrame | None = None) -> RequestResult:
+    """Applies checkout and return requests together, as if called one at a time in seq order.
+
+    used_issue_ids / used_return_ids: ids consumed by requests applied earlier
+    (for example by previous stream batches), which count as already used.
+    """
     ensure_checkpoint_dir(issues.sparkSession)
-    checkouts = judge_checkouts(issues, lib).checkpoint()
-    rets = judge_returns(returns_req, lib, checkouts).checkpoint()
+    checkouts = judge_checkouts(issues, lib, used_issue_ids).checkpoint()
+    rets = judge_returns(returns_req, lib, checkouts, used_return_ids).checkpoint()
 
     valid_checkouts = checkouts.where(F.col("rule").isNull()).select(
         "isbn", "seq", F.lit("checkout").alias("kind"), F.lit(None).cast("bigint").alias("target_seq"),
@@ -288,8 +307,9 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
               .groupBy("isbn")
               .agg(F.max(F.struct("seq", F.when(F.col("kind") == "checkout", UNAVAILABLE)
                                   .otherwise(AVAILABLE).alias("status"))).alias("_last"))
-              .select("isbn", F.col("_last.status").alias("_new_status")))
-    books = (lib.books.join(writes, "isbn", "left")
+              .select("isbn", F.col("_last.status").alias("_new_status"),
+                      F.col("_last.seq").alias("seq")))
+    books = (lib.books.join(writes.drop("seq"), "isbn", "left")
              .withColumn("status", F.coalesce("_new_status", "status"))
              .select(*lib.books.columns))
 
@@ -298,6 +318,9 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
         loans=lib.loans.unionByName(new_loans),
         returns=lib.returns.unionByName(new_returns_rows),
         books=books,
+        new_loans=new_loans,
+        new_returns=new_returns_rows,
+        status_writes=writes.select("isbn", F.col("_new_status").alias("status"), "seq"),
         checkouts=checkout_out.select("seq", "issued_id", "isbn", "member_id", "received_at",
                                       "outcome"),
         return_outcomes=return_out.select("seq", "return_id", "issued_id", "received_at",

@@ -77,7 +77,8 @@ def request_outcome_daily(spark: SparkSession, root: str, out: str | None = None
     write_table(result.checkouts, f"{base}/checkout_outcomes")
     write_table(result.return_outcomes, f"{base}/return_outcomes")
     written = circulation.RequestResult(
-        outcomes=None, loans=None, returns=None, books=None,
+        outcomes=None, loans=None, returns=None, books=None, new_loans=None, new_returns=None,
+        status_writes=None,
         checkouts=spark.read.parquet(f"{base}/checkout_outcomes"),
         return_outcomes=spark.read.parquet(f"{base}/return_outcomes"))
     return circulation.outcome_daily(written)

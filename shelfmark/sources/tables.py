@@ -47,3 +47,12 @@ class Library:
     def by_table_name(self) -> dict[str, DataFrame]:
         return {"branch": self.branch, "employees": self.employees, "members": self.members,
                 "books": self.books, "issued_status": self.loans, "return_status": self.returns}
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path a file stream source accepts for a table.
+
+    File stream sources need a folder or a glob; a glob on the table's name
+    matches both a single-file table and a folder of part files.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
