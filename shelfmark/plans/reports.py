@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import analytics, reports
-from shelfmark.sources.tables import Library
+from shelfmark.operators import analytics, cooccurrence, reports
+from shelfmark.sources.tables import Library, read_table
 
 
 def _lib(spark: SparkSession, root: str) -> Library:
@@ -211,3 +211,8 @@ def approx_monthly_active_members(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.loan_duration_quantiles(_lib(spark, root))
+
+
+def book_pairs(spark: SparkSession, root: str, min_members: int = 3) -> DataFrame:
+    """Pairs of books that at least ``min_members`` members have both borrowed."""
+    return cooccurrence.book_pairs(read_table(spark, root, "issued_status"), min_members)
