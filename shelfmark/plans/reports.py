@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import analytics, cooccurrence, reports
+from shelfmark.operators import analytics, cooccurrence, hierarchy, reports
 from shelfmark.sources.tables import Library, read_table
 
 
@@ -216,3 +216,9 @@ def loan_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def book_pairs(spark: SparkSession, root: str, min_members: int = 3) -> DataFrame:
     """Pairs of books that at least ``min_members`` members have both borrowed."""
     return cooccurrence.book_pairs(read_table(spark, root, "issued_status"), min_members)
+
+
+def management_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's chain of branch managers: top, length and whether it loops."""
+    return hierarchy.management_chain(read_table(spark, root, "employees"),
+                                      read_table(spark, root, "branch"))

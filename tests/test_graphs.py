@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from shelfmark.operators import cooccurrence
+from shelfmark.operators import cooccurrence, hierarchy
 from shelfmark.plans import reference_sql, reports
 from shelfmark.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -49,3 +49,33 @@ def test_book_pairs_hot_member_and_odd_rows(spark):
     for min_members in (1, 2, 3):
         got = cooccurrence.book_pairs(df, min_members, books_per_block=4, rows_per_group=9)
         assert sorted(map(tuple, got.collect())) == _brute_force(rows, min_members)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_management_chain_matches_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(reports.management_chain(spark, root), reference_sql("management_chain"), root)
+
+
+def _walk(links, start):
+    chain = [start]
+    while links.get(chain[-1]) is not None and links[chain[-1]] not in chain:
+        chain.append(links[chain[-1]])
+    return chain[-1], len(chain) - 1, links.get(chain[-1]) is not None
+
+
+def test_management_chain_loops_tails_and_self_managers(spark):
+    # A made-up staff: a long tail into a three-manager loop, a manager of
+    # their own branch, a dead end at an unknown manager and a NULL branch.
+    branches = [("L1", "E2"), ("L2", "E3"), ("L3", "E1"), ("S", "E5"), ("T1", "E7"),
+                ("T2", "E8"), ("T3", "E9"), ("T4", "E1"), ("X", "E404"), ("N", None)]
+    staff = [("E1", "L1"), ("E2", "L2"), ("E3", "L3"), ("E4", "L1"), ("E5", "S"), ("E6", "S"),
+             ("E7", "T2"), ("E8", "T3"), ("E9", "T4"), ("E10", "T1"), ("E11", "X"),
+             ("E12", None), ("E13", "N"), ("E14", "nowhere")]
+    got = hierarchy.management_chain(spark.createDataFrame(staff, "emp_id string, branch_id string"),
+                                     spark.createDataFrame(branches, "branch_id string, manager_id string"))
+    emp_ids = {e for e, _ in staff}
+    manager_of = dict(branches)
+    links = {e: (manager_of.get(b) if manager_of.get(b) in emp_ids else None) for e, b in staff}
+    want = sorted((e, *_walk(links, e)) for e, _ in staff)
+    assert sorted(map(tuple, got.collect())) == want
