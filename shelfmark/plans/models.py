@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import lateness
+from shelfmark.operators import cooccurrence, forecast, lateness, recommend
 from shelfmark.session import work_dir
 from shelfmark.sources.sinks import write_table
-from shelfmark.sources.tables import Library
+from shelfmark.sources.tables import Library, read_table
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
@@ -31,3 +31,26 @@ def late_return_model(spark: SparkSession, root: str, out: str | None = None) ->
     model.write().overwrite().save(f"{base}/model")
     write_table(lateness.score(model, scored), f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
+
+
+def book_recommendations(spark: SparkSession, root: str, out: str | None = None,
+                         k: int = 10) -> DataFrame:
+    """Up to ``k`` suggested books per member from co-borrowing; the book
+    similarities are saved to ``out/similar`` and the suggestions to ``out/suggestions``."""
+    base = _out(spark, "book_recommendations", out)
+    pairs = cooccurrence.borrowed(read_table(spark, root, "issued_status"))
+    write_table(recommend.book_similarity(pairs), f"{base}/similar")
+    similar = spark.read.parquet(f"{base}/similar")
+    write_table(recommend.recommend(pairs, similar, k), f"{base}/suggestions")
+    return spark.read.parquet(f"{base}/suggestions")
+
+
+def demand_forecast(spark: SparkSession, root: str, out: str | None = None,
+                    horizon: int = 8) -> DataFrame:
+    """Weekly loans per category for the ``horizon`` weeks after the data;
+    the weekly history goes to ``out/weekly`` and the forecast to ``out/forecast``."""
+    base = _out(spark, "demand_forecast", out)
+    write_table(forecast.weekly_loans(Library.read(spark, root)), f"{base}/weekly")
+    write_table(forecast.forecast(spark.read.parquet(f"{base}/weekly"), horizon),
+                f"{base}/forecast")
+    return spark.read.parquet(f"{base}/forecast")
