@@ -18,7 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmark.functions.text import AVAILABLE, clean_field, too_long, valid_price
 from shelfmark.operators.loans import returned_ids
-from shelfmark.sources.schemas import BOOKS, MEMBERS, widths
+from shelfmark.operators.integrity import flag_rejections
+from shelfmark.sources.schemas import BOOKS, MEMBERS, TABLES, widths
 from shelfmark.sources.tables import Library
 
 
@@ -37,6 +38,30 @@ def _ids_frame(spark: SparkSession, ids: Iterable[str] | DataFrame, column: str)
     return spark.createDataFrame([(i,) for i in ids], schema)
 
 
+def insert_rows(target: DataFrame, rows: DataFrame, table: str,
+                parents: dict[str, DataFrame] | None = None) -> ChangeResult:
+    """Appends rows to a base table after the key, width and foreign-key rules.
+
+    ``rows`` may carry a subset of the columns; the others are NULL. A row is
+    refused when a rule fails within the batch (see flag_rejections) or when
+    its key is already stored ('existing_key'). ``parents`` maps parent
+    table names to their rows; foreign keys to parents not given are not
+    checked.
+    """
+    spec = TABLES[table]
+    aligned = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None))
+                            .cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    flagged = flag_rejections(aligned, table, parents or {})
+    stored = (target.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
+              .withColumn("_stored", F.lit(True)))
+    judged = (flagged.join(stored, spec.key, "left")
+              .withColumn("reason", F.coalesce("reason", F.when(F.col("_stored"), F.lit("existing_key"))))
+              .drop("_stored"))
+    accepted = judged.where(F.col("reason").isNull()).select(*spec.columns)
+    return ChangeResult(table=target.select(*spec.columns).unionByName(accepted),
+                        refused=judged.where(F.col("reason").isNotNull()))
+
+
 def update_where(df: DataFrame, cond, assignments: dict[str, object]) -> DataFrame:
     """Sets columns on the rows where ``cond`` is true; every assignment sees the old values."""
     hit = F.coalesce(cond, F.lit(False))

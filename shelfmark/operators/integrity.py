@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import too_long
@@ -34,36 +35,41 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
             .where(F.col("_rows") > 1).select(key))
 
 
-def _width_checks(table: str) -> list[tuple[str, int]]:
-    return sorted(widths(TABLES[table].schema).items(),
-                  key=lambda kv: TABLES[table].columns.index(kv[0]))
+def _width_checks(table: str, schema: StructType | None = None) -> list[tuple[str, int]]:
+    """The declared widths, with any width carried by ``schema``'s metadata
+    (a widened column) taking precedence."""
+    declared = {**widths(TABLES[table].schema), **(widths(schema) if schema else {})}
+    return sorted(declared.items(), key=lambda kv: TABLES[table].columns.index(kv[0]))
 
 
-def too_long_columns(table: str) -> Column:
+def too_long_columns(table: str, schema: StructType | None = None) -> Column:
     """Array of the names of the row's text columns longer than their width."""
-    return F.filter(F.array(*[F.when(too_long(c, w), F.lit(c)) for c, w in _width_checks(table)]),
+    checks = _width_checks(table, schema)
+    return F.filter(F.array(*[F.when(too_long(c, w), F.lit(c)) for c, w in checks]),
                     lambda x: x.isNotNull())
 
 
-def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of the stored rows, each rule checked on its own.
+def key_violations(df: DataFrame, key: str) -> DataFrame:
+    """(row_key, rule): a NULL key ('null_key', row_key NULL) per such row, and
+    each key value carried by two or more distinct rows ('duplicate_key')."""
+    nulls = df.where(F.col(key).isNull()).select(F.lit(None).cast("string").alias("row_key"),
+                                                 F.lit("null_key").alias("rule"))
+    dups = duplicate_keys(df, key).select(F.col(key).alias("row_key"),
+                                          F.lit("duplicate_key").alias("rule"))
+    return nulls.unionByName(dups)
 
-    Output (table_name, row_key, rule, column_name), distinct rows.
-    """
-    parts: list[DataFrame] = []
-    for name in LOAD_ORDER:
-        df = tables[name]
-        key = TABLES[name].key
-        row_key = F.col(key).alias("row_key")
-        parts.append(df.where(F.col(key).isNull()).select(
-            F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("row_key"),
-            F.lit("null_key").alias("rule"), F.lit(None).cast("string").alias("column_name")))
-        parts.append(duplicate_keys(df, key).select(
-            F.lit(name).alias("table_name"), row_key, F.lit("duplicate_key").alias("rule"),
-            F.lit(None).cast("string").alias("column_name")))
-        parts.append(df.select(row_key, F.explode(too_long_columns(name)).alias("column_name"))
-                     .select(F.lit(name).alias("table_name"), "row_key",
-                             F.lit("too_long").alias("rule"), "column_name"))
+
+def width_violations(df: DataFrame, table: str) -> DataFrame:
+    """(row_key, column_name): each text value longer than its declared width."""
+    key = TABLES[table].key
+    return df.select(F.col(key).alias("row_key"),
+                     F.explode(too_long_columns(table, df.schema)).alias("column_name"))
+
+
+def orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, column_name): non-NULL foreign keys naming no parent,
+    for every foreign key of the source system."""
+    parts = []
     for fk in FOREIGN_KEYS:
         child = tables[fk.child]
         parent = _parent_keys(tables[fk.parent], fk.parent_col, fk.child_col, "_p")
@@ -71,25 +77,70 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
                      .join(parent, fk.child_col, "left_anti")
                      .select(F.lit(fk.child).alias("table_name"),
                              F.col(TABLES[fk.child].key).alias("row_key"),
-                             F.lit("orphan").alias("rule"), F.lit(fk.child_col).alias("column_name")))
+                             F.lit(fk.child_col).alias("column_name")))
+    return _union(parts)
+
+
+def blocked_changes(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> DataFrame:
+    """(key, child_table, child_column): parent keys about to be deleted or renamed
+    that rows of a child table still name. ``keys`` has one column of key values."""
+    parent_col = TABLES[table].key
+    wanted = keys.select(F.col(keys.columns[0]).alias("key")).distinct()
+    parts = []
+    for fk in FOREIGN_KEYS:
+        if fk.parent != table or fk.parent_col != parent_col:
+            continue
+        named = (tables[fk.child].where(F.col(fk.child_col).isNotNull())
+                 .select(F.col(fk.child_col).alias("key")).distinct())
+        parts.append(wanted.join(named, "key", "left_semi")
+                     .select("key", F.lit(fk.child).alias("child_table"),
+                             F.lit(fk.child_col).alias("child_column")))
+    if not parts:
+        return wanted.sparkSession.createDataFrame(
+            [], "key string, child_table string, child_column string")
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.distinct()
+    return out
+
+
+def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every violation of the stored rows, each rule checked on its own.
+
+    Output (table_name, row_key, rule, column_name), distinct rows.
+    """
+    parts: list[DataFrame] = []
+    for name in LOAD_ORDER:
+        df = tables[name]
+        parts.append(key_violations(df, TABLES[name].key).select(
+            F.lit(name).alias("table_name"), "row_key", "rule",
+            F.lit(None).cast("string").alias("column_name")))
+        parts.append(width_violations(df, name).select(
+            F.lit(name).alias("table_name"), "row_key", F.lit("too_long").alias("rule"),
+            "column_name"))
+    parts.append(orphans(tables).select("table_name", "row_key", F.lit("orphan").alias("rule"),
+                                        "column_name"))
+    return _union(parts).distinct()
 
 
 def flag_rejections(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of one table with a ``reason`` column: the first failing rule
     (null_key, duplicate_key, too_long, orphan) or NULL when the row is accepted.
 
-    ``parents`` holds the accepted rows of the tables this one refers to.
+    ``parents`` holds the accepted rows of the tables this one refers to; a
+    foreign key whose parent table is absent from it is not checked.
     """
     key = TABLES[table].key
     rows = df.dropDuplicates()
     dups = duplicate_keys(rows, key).withColumn("_dup", F.lit(True))
     flagged = rows.join(dups, key, "left")
     orphan_terms = []
-    for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == table and fk.enforced):
+    for i, fk in enumerate(fk for fk in FOREIGN_KEYS
+                           if fk.child == table and fk.enforced and fk.parent in parents):
         flag = f"_p{i}"
         flagged = flagged.join(_parent_keys(parents[fk.parent], fk.parent_col, fk.child_col, flag),
                                fk.child_col, "left")
@@ -98,7 +149,7 @@ def flag_rejections(df: DataFrame, table: str, parents: dict[str, DataFrame]) ->
     for term in orphan_terms:
         orphan = orphan | term
     long_text = F.lit(False)
-    for c, w in _width_checks(table):
+    for c, w in _width_checks(table, df.schema):
         long_text = long_text | too_long(c, w)
     reason = (F.when(F.col(key).isNull(), "null_key")
               .when(F.col("_dup").isNotNull(), "duplicate_key")
