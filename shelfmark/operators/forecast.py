@@ -35,11 +35,17 @@ def weekly_loans(lib: Library) -> DataFrame:
                .groupBy(F.coalesce("category", F.lit("unknown")).alias("category"),
                         F.date_trunc("week", "issued_date").cast("date").alias("week_start"))
                .agg(F.count(F.lit(1)).alias("loans")))
-    span = loans.agg(F.min("issued_date").alias("first"), F.max("issued_date").alias("last"))
-    weeks = span.select(F.explode(F.sequence(F.date_trunc("week", "first").cast("date"),
-                                             F.date_sub(F.col("last"), 6),
-                                             F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    grid = counted.select("category").distinct().join(weeks)
+    # The covered span is two dates; every category gets every complete week in it.
+    span = loans.agg(F.min("issued_date").alias("first"), F.max("issued_date").alias("last")).collect()[0]
+    if span["first"] is None:
+        return counted
+    first_week = span["first"] - dt.timedelta(days=span["first"].weekday())
+    last_week = span["last"] - dt.timedelta(days=6)
+    if last_week < first_week:
+        return counted.where(F.lit(False))
+    grid = counted.select("category").distinct().select(
+        "category", F.explode(F.sequence(F.lit(first_week), F.lit(last_week),
+                                         F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return (grid.join(counted, ["category", "week_start"], "left")
             .select("category", "week_start", F.coalesce("loans", F.lit(0)).alias("loans")))
 

@@ -138,13 +138,10 @@ def top_employees_by_name(lib: Library, k: int = 3) -> DataFrame:
 # ---- joins across tables -------------------------------------------------
 
 def staff_directory(lib: Library) -> DataFrame:
-    """Staff with their branch's manager (who may work elsewhere) and branch contact.
-
-    The branch table has a fixed number of rows, so it is broadcast.
-    """
+    """Staff with their branch's manager (who may work elsewhere) and branch contact."""
     staff = lib.employees.alias("e")
     managers = lib.employees.select(F.col("emp_id").alias("m_id"), F.col("emp_name").alias("manager_name"))
-    branches = F.broadcast(lib.branch.select("branch_id", "manager_id", "branch_address", "contact_no"))
+    branches = lib.branch.select("branch_id", "manager_id", "branch_address", "contact_no")
     return (staff.join(branches, "branch_id", "inner")
             .join(managers, F.col("manager_id") == F.col("m_id"), "inner")
             .select("emp_id", "emp_name", F.col("position").alias("emp_position"), "manager_name",
@@ -190,7 +187,7 @@ def branch_performance(lib: Library) -> DataFrame:
                     .groupBy("issued_emp_id", "issued_book_isbn")
                     .agg(F.count(F.lit(1)).alias("n"), F.count("_ret").alias("n_ret")))
     staff = lib.employees.select(F.col("emp_id").alias("issued_emp_id"), "branch_id")
-    branches = F.broadcast(lib.branch.select("branch_id", "manager_id"))
+    branches = lib.branch.select("branch_id", "manager_id")
     prices = lib.books.select(F.col("isbn").alias("issued_book_isbn"), "rental")
     return (per_emp_book.join(prices, "issued_book_isbn", "inner")
             .join(staff, "issued_emp_id", "inner")
