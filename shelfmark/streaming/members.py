@@ -60,9 +60,17 @@ class MemberStream:
             return read_table(self.spark, self.root, "members")
         return self._read("members", MEMBERS.schema).where(F.col("version") == version).drop("version")
 
-    def apply(self, version: int, batch: DataFrame) -> None:
+    def save_borrowers(self) -> None:
+        """Writes the members some stored loan names, once per run, so that a
+        micro-batch checks its deletes against this list instead of scanning
+        the loans table."""
         loans = read_table(self.spark, self.root, "issued_status")
-        incoming = changes.latest_effective_changes(changes.normalized_changes(batch), loans)
+        (loans.where(F.col("issued_member_id").isNotNull()).select("issued_member_id").distinct()
+         .write.mode("overwrite").parquet(f"{self.out}/borrowers"))
+
+    def apply(self, version: int, batch: DataFrame) -> None:
+        borrowers = self.spark.read.parquet(f"{self.out}/borrowers")
+        incoming = changes.latest_effective_changes(changes.normalized_changes(batch), borrowers)
         state = merge_latest(self.state_at(version - 1), incoming)
         state.write.mode("overwrite").parquet(f"{self.out}/state/version={version}")
         state = self.state_at(version)
@@ -75,6 +83,7 @@ def run_member_stream(spark: SparkSession, source: str, root: str, out: str,
     """Consumes everything available in the change log (restartable from ``out``)
     and returns the current members table."""
     stream = MemberStream(spark, root, out)
+    stream.save_borrowers()
     reader = spark.readStream.schema(MEMBER_CHANGES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
