@@ -47,6 +47,22 @@ ISSUED, RETURNED = "issued", "returned"
 DUPLICATE_ID, UNKNOWN_MEMBER, UNKNOWN_EMPLOYEE = "duplicate_id", "unknown_member", "unknown_employee"
 UNKNOWN_BOOK, UNAVAILABLE_BOOK, UNKNOWN_LOAN = "unknown_book", "unavailable", "unknown_loan"
 
+def checkout_message() -> F.Column:
+    """The line a checkout call reports back to the desk."""
+    return (F.when(F.col("outcome") == ISSUED,
+                   F.concat(F.lit("Book issued: "), F.coalesce("book_title", "isbn")))
+            .when(F.col("outcome") == UNAVAILABLE_BOOK,
+                  F.concat(F.lit("Book not available: "), F.col("isbn")))
+            .otherwise(F.concat(F.lit("Checkout refused: "), F.col("outcome"))))
+
+
+def return_message() -> F.Column:
+    """The line a return call reports back to the desk."""
+    return (F.when(F.col("outcome") == RETURNED,
+                   F.concat(F.lit("Return recorded for loan "), F.col("issued_id")))
+            .otherwise(F.concat(F.lit("Return refused: "), F.col("outcome"))))
+
+
 @dataclass
 class RequestResult:
     """New tables and one outcome per request."""
@@ -58,8 +74,8 @@ class RequestResult:
     new_loans: DataFrame     # the loans this run added
     new_returns: DataFrame   # the returns this run added
     status_writes: DataFrame  # isbn, status, seq: the last status each touched book received
-    checkouts: DataFrame     # per checkout request: seq, issued_id, isbn, member_id, outcome
-    return_outcomes: DataFrame  # per return request: seq, return_id, issued_id, outcome
+    checkouts: DataFrame     # per checkout request: seq, issued_id, isbn, member_id, received_at, outcome, message
+    return_outcomes: DataFrame  # per return request: seq, return_id, issued_id, received_at, outcome, message
 
 
 def empty_issue_requests(spark: SparkSession) -> DataFrame:
@@ -322,9 +338,9 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
         new_returns=new_returns_rows,
         status_writes=writes.select("isbn", F.col("_new_status").alias("status"), "seq"),
         checkouts=checkout_out.select("seq", "issued_id", "isbn", "member_id", "received_at",
-                                      "outcome"),
+                                      "outcome", checkout_message().alias("message")),
         return_outcomes=return_out.select("seq", "return_id", "issued_id", "received_at",
-                                          "outcome"))
+                                          "outcome", return_message().alias("message")))
 
 
 def process_checkouts(lib: Library, issues: DataFrame) -> RequestResult:
