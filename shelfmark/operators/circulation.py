@@ -94,8 +94,15 @@ def _first_use(requests: DataFrame, id_col: str) -> DataFrame:
             .withColumn("_first", F.lit(True)))
 
 
-def _present(df: DataFrame, col: str, alias: str, flag: str) -> DataFrame:
-    return (df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias)).distinct()
+def _present(df: DataFrame, col: str, alias: str, flag: str, among: DataFrame) -> DataFrame:
+    """Distinct non-NULL keys of ``df`` that the requests (``among``, a column
+    named ``alias``) ask about, flagged. The stored table is semi-joined to the
+    requested keys before the distinct, so the work follows the number of
+    requests: with a small request batch the key list is broadcast and the
+    stored table is only scanned and filtered, never shuffled."""
+    wanted = among.select(alias).where(F.col(alias).isNotNull()).distinct()
+    return (df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias))
+            .join(wanted, alias, "left_semi").distinct()
             .withColumn(flag, F.lit(True)))
 
 
@@ -108,11 +115,13 @@ def judge_checkouts(issues: DataFrame, lib: Library, used_ids: DataFrame | None
     taken = lib.loans.select("issued_id")
     if used_ids is not None:
         taken = taken.unionByName(used_ids.select("issued_id"))
-    stored = _present(taken, "issued_id", "issued_id", "_stored")
-    members = _present(lib.members, "member_id", "member_id", "_member")
-    staff = _present(lib.employees, "emp_id", "emp_id", "_emp")
-    books = lib.books.select("isbn", F.lit(True).alias("_book"), "book_title",
-                             is_available("status").alias("initial"))
+    stored = _present(taken, "issued_id", "issued_id", "_stored", issues)
+    members = _present(lib.members, "member_id", "member_id", "_member", issues)
+    staff = _present(lib.employees, "emp_id", "emp_id", "_emp", issues)
+    books = (lib.books.join(issues.select("isbn").where(F.col("isbn").isNotNull()).distinct(),
+                            "isbn", "left_semi")
+             .select("isbn", F.lit(True).alias("_book"), "book_title",
+                     is_available("status").alias("initial")))
     reqs = (issues.join(_first_use(issues, "issued_id"), ["issued_id", "seq"], "left")
             .join(stored, "issued_id", "left")
             .join(members, "member_id", "left")
@@ -138,8 +147,8 @@ def judge_returns(returns_req: DataFrame, lib: Library, checkouts: DataFrame,
     taken = lib.returns.select("return_id")
     if used_ids is not None:
         taken = taken.unionByName(used_ids.select("return_id"))
-    stored_returns = _present(taken, "return_id", "return_id", "_stored")
-    stored_loans = _present(lib.loans, "issued_id", "issued_id", "_loan")
+    stored_returns = _present(taken, "return_id", "return_id", "_stored", returns_req)
+    stored_loans = _present(lib.loans, "issued_id", "issued_id", "_loan", returns_req)
     candidates = (checkouts.where(F.col("rule").isNull())
                   .select("issued_id", F.col("seq").alias("target_seq"),
                           F.col("isbn").alias("target_isbn")))
@@ -272,8 +281,10 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
     valid_checkouts = checkouts.where(F.col("rule").isNull()).select(
         "isbn", "seq", F.lit("checkout").alias("kind"), F.lit(None).cast("bigint").alias("target_seq"),
         F.lit(None).cast("boolean").alias("accepted"))
+    returned_ids = rets.where(F.col("loan_kind") == "stored").select("issued_id").distinct()
     loan_books = (lib.loans.where(F.col("issued_id").isNotNull() & F.col("issued_book_isbn").isNotNull())
-                  .select("issued_id", F.col("issued_book_isbn").alias("isbn")).distinct()
+                  .select("issued_id", F.col("issued_book_isbn").alias("isbn"))
+                  .join(returned_ids, "issued_id", "left_semi").distinct()
                   .join(lib.books.select("isbn"), "isbn", "left_semi"))
     stored_returns = (rets.where(F.col("loan_kind") == "stored").select("seq", "issued_id")
                       .join(loan_books, "issued_id", "inner")
