@@ -29,10 +29,17 @@ def _parent_keys(parent: DataFrame, parent_col: str, child_col: str, flag: str)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values carried by two or more distinct rows."""
-    return (df.dropDuplicates().where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > 1).select(key))
+    """Key values carried by two or more distinct rows.
+
+    A key has two distinct rows exactly when the smallest and the largest of
+    its rows differ. Both are partial aggregates, so exact repeats fold
+    before the shuffle and only one pair of rows per key and task moves,
+    instead of de-duplicating whole rows first.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return (df.where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key))
 
 
 def _width_checks(table: str, schema: StructType | None = None) -> list[tuple[str, int]]:
@@ -108,20 +115,34 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_violations(df: DataFrame, table: str) -> DataFrame:
+    """(row_key, rule, column_name) of the rules a single row can break, found
+    in one pass: a NULL key ('null_key') and text over its width ('too_long')."""
+    key = TABLES[table].key
+    issues = [F.when(F.col(key).isNull(), F.struct(F.lit("null_key").alias("rule"),
+                                                  F.lit(None).cast("string").alias("column_name")))]
+    issues += [F.when(too_long(c, w), F.struct(F.lit("too_long").alias("rule"),
+                                               F.lit(c).alias("column_name")))
+               for c, w in _width_checks(table, df.schema)]
+    found = F.filter(F.array(*issues), lambda x: x.isNotNull())
+    return (df.select(F.col(key).alias("row_key"), F.explode(found).alias("_i"))
+            .select("row_key", "_i.rule", "_i.column_name"))
+
+
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of the stored rows, each rule checked on its own.
 
-    Output (table_name, row_key, rule, column_name), distinct rows.
+    Output (table_name, row_key, rule, column_name), distinct rows. Each table
+    is scanned once for its row rules and once for duplicate keys; each
+    foreign key is one anti join.
     """
     parts: list[DataFrame] = []
     for name in LOAD_ORDER:
         df = tables[name]
-        parts.append(key_violations(df, TABLES[name].key).select(
-            F.lit(name).alias("table_name"), "row_key", "rule",
-            F.lit(None).cast("string").alias("column_name")))
-        parts.append(width_violations(df, name).select(
-            F.lit(name).alias("table_name"), "row_key", F.lit("too_long").alias("rule"),
-            "column_name"))
+        parts.append(row_violations(df, name).select(F.lit(name).alias("table_name"), "*"))
+        parts.append(duplicate_keys(df, TABLES[name].key).select(
+            F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"),
+            F.lit("duplicate_key").alias("rule"), F.lit(None).cast("string").alias("column_name")))
     parts.append(orphans(tables).select("table_name", "row_key", F.lit("orphan").alias("rule"),
                                         "column_name"))
     return _union(parts).distinct()
