@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmark.operators import circulation
+from shelfmark.sources.schemas import TABLES
 from shelfmark.sources.tables import Library, read_table
 from tests.sequential_model import replay
 
@@ -45,3 +51,50 @@ def test_apply_requests_matches_model_with_small_buckets(spark, data_dir):
     lib = Library.read(spark, root)
     check_against_model(lib, read_table(spark, root, "issue_requests"),
                         read_table(spark, root, "return_requests"), rows_per_bucket=17)
+
+
+# Made-up library for the property test: three books (one hot), two members,
+# one employee and two stored loans, one of them already returned.
+BOOKS = [("I1", "Title One", "yes"), ("I2", "Title Two", "no"), ("I3", "Title Three", "Yes ")]
+IDS = ["IQ1", "IQ2", "IQ3", "IQ4", "IS1", None, "IQ0000000001X"]
+
+
+def _small_library(spark):
+    def table(name, rows):
+        return spark.createDataFrame(rows, TABLES[name].schema)
+
+    return Library(
+        branch=table("branch", [("B1", "E1", "1 Main St", None)]),
+        employees=table("employees", [("E1", "Kit", "Clerk", 100, "B1")]),
+        members=table("members", [("M1", "Ann", "x", None), ("M2", "Bo", "y", None)]),
+        books=table("books", [(i, t, "Fiction", 1.0, s, "A", "P") for i, t, s in BOOKS]),
+        loans=table("issued_status", [("IS1", "M1", "Title One", None, "I1", "E1"),
+                                      ("IS2", "M2", "Title Two", None, "I2", "E1")]).withColumn(
+            "issued_date", F.to_date(F.lit("2024-01-01"))),
+        returns=table("return_status", [("RS1", "IS1", None, None, None)]))
+
+
+def _requests(spark, draws):
+    at = dt.datetime(2025, 1, 2, 9, 0)
+    issues, rets = [], []
+    for seq, (kind, a, b) in enumerate(draws, start=1):
+        if kind == "checkout":
+            issues.append((seq, at, at, IDS[a % len(IDS)], ["M1", "M2", None, "M9"][b % 4],
+                           ["I1", "I1", "I2", "I3", "I9", None][(a + b) % 6], "E1"))
+        else:
+            rets.append((seq, at, at, f"RQ{a % 4}", (IDS + ["IS2", "is2"])[b % 9]))
+    return (spark.createDataFrame(issues, TABLES["issue_requests"].schema),
+            spark.createDataFrame(rets, TABLES["return_requests"].schema))
+
+
+def test_apply_requests_matches_model_on_generated_batches(spark):
+    lib = _small_library(spark)
+    draw = st.tuples(st.sampled_from(["checkout", "return"]), st.integers(0, 20), st.integers(0, 20))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(draw, min_size=1, max_size=25), st.sampled_from([1, 3, 1_000_000]))
+    def check(draws, bucket):
+        issues, rets = _requests(spark, draws)
+        check_against_model(lib, issues, rets, rows_per_bucket=bucket)
+
+    check()
