@@ -189,3 +189,43 @@ def loan_duration_quantiles(lib: Library, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].cast("int").alias("p90_days"),
                     F.col("_q")[2].cast("int").alias("p99_days")))
 
+
+
+# ---- borrower and request behaviour ----------------------------------------
+
+LATE_AFTER_DAYS = 30
+
+
+def member_lateness_profile(lib: Library, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per member, how their returned loans came back: count, late count (kept
+    longer than ``late_after_days``), late share and average days kept.
+
+    A returned loan is a distinct dated loan row with a dated return; its
+    earliest return counts.
+    """
+    days = returned_loan_days(lib.loans, lib.returns).where(F.col("issued_member_id").isNotNull())
+    late = F.col("days") > F.lit(late_after_days)
+    return (days.groupBy(F.col("issued_member_id").alias("member_id"))
+            .agg(F.count(F.lit(1)).alias("returned_loans"),
+                 F.count_if(late).alias("late_returns"),
+                 F.avg("days").alias("avg_days_kept"))
+            .withColumn("late_share", F.col("late_returns") / F.col("returned_loans"))
+            .select("member_id", "returned_loans", "late_returns", "late_share", "avg_days_kept"))
+
+
+def request_latency(issues: DataFrame, returns_req: DataFrame) -> DataFrame:
+    """Per server hour and request kind: requests, and the delay between client
+    time and server time (average and largest, in seconds, plus how many waited
+    over a minute). Long delays show clients queueing requests offline."""
+    def delays(df: DataFrame, kind: str) -> DataFrame:
+        micros = (F.unix_micros(F.col("received_at").cast("timestamp"))
+                  - F.unix_micros(F.col("requested_at").cast("timestamp")))
+        return df.select(F.date_trunc("hour", "received_at").alias("hour_start"),
+                         F.lit(kind).alias("kind"), (micros / 1e6).alias("delay_s"))
+
+    rows = delays(issues, "checkout").unionByName(delays(returns_req, "return"))
+    return (rows.groupBy("hour_start", "kind")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.avg("delay_s").alias("avg_delay_s"),
+                 F.max("delay_s").alias("max_delay_s"),
+                 F.count_if(F.col("delay_s") > 60).alias("delayed_over_minute")))

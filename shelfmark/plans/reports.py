@@ -222,3 +222,14 @@ def management_chain(spark: SparkSession, root: str) -> DataFrame:
     """Each employee's chain of branch managers: top, length and whether it loops."""
     return hierarchy.management_chain(read_table(spark, root, "employees"),
                                       read_table(spark, root, "branch"))
+
+
+def member_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per member: returned loans, late returns, late share and average days kept."""
+    return analytics.member_lateness_profile(_lib(spark, root))
+
+
+def request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per server hour and kind: requests and the client-to-server delay."""
+    return analytics.request_latency(read_table(spark, root, "issue_requests"),
+                                     read_table(spark, root, "return_requests"))
