@@ -297,7 +297,8 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
                            F.lit(None).cast("boolean").alias("accepted")))
     events = valid_checkouts.unionByName(stored_returns).unionByName(new_returns)
     initial = lib.books.select("isbn", is_available("status").alias("initial"))
-    resolved = resolve_events(events, initial, rows_per_bucket)
+    # Materialized once: the outcomes, new rows and final statuses all read it.
+    resolved = resolve_events(events, initial, rows_per_bucket).checkpoint()
 
     issued = (resolved.where(F.col("kind") == "checkout")
               .select("seq", F.col("issued").alias("_issued")))
@@ -306,13 +307,13 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
     checkout_out = (checkouts.join(issued, "seq", "left")
                     .withColumn("outcome", F.coalesce(
                         F.col("rule"), F.when(F.col("_issued"), ISSUED).otherwise(UNAVAILABLE_BOOK)))
-                    .drop("_issued"))
+                    .drop("_issued").checkpoint())
     return_out = (rets.join(new_acc, "seq", "left")
                   .withColumn("outcome", F.coalesce(
                       F.col("rule"),
                       F.when((F.col("loan_kind") == "stored") | F.col("_acc"), RETURNED)
                       .otherwise(UNKNOWN_LOAN)))
-                  .drop("_acc"))
+                  .drop("_acc").checkpoint())
 
     outcomes = (checkout_out.select("seq", F.lit("checkout").alias("kind"),
                                     F.col("issued_id").alias("request_id"), "issued_id", "outcome")
