@@ -1,23 +1,23 @@
-"""Books borrowed by the same members: pair counts as a distributed matrix product.
+"""Books borrowed by the same members: pair counts as a sparse matrix product.
 
 With B the 0/1 matrix of members by books, the number of members who borrowed
-both a and b is entry (a, b) of B^T B. Enumerating pairs per member would put
-k^2 rows for a member with k books into one task, and a member or a book that
-holds a large share of the loans would then dominate the job. Instead the
-product is computed in blocks:
-
-* books are hashed into ``nb`` book blocks and members into ``nm`` member
-  blocks, both sized from the data;
-* each (member, book) row is copied to the ``nb`` block pairs (i, j) its book
-  block takes part in, and each group (member block, i, j) computes its part
-  of B_i^T B_j with a dense matrix product in numpy;
-* Spark sums the partial products per pair (partial aggregation before the
-  shuffle) and keeps pairs with enough members.
-
-A hot member's books are spread over the book blocks and a hot book's members
-over the member blocks, so no group grows with one key's share of the data.
-Books borrowed by fewer than ``min_members`` members cannot be in a qualifying
-pair and are dropped first, which is exact.
+both a and b is entry (a, b) of B^T B. A member with k books adds to k^2 / 2
+entries, so the work per member is split by that member's size:
+
+* a member with at most ``light_limit`` books contributes its pairs directly
+  (a self-join within the member, at most light_limit^2 / 2 rows, summed per
+  pair before the shuffle);
+* the members above that limit go through a blocked product: books are hashed
+  into ``nb`` book blocks and members into ``nm`` member blocks, each row is
+  copied to the block pairs (i, j) its book block takes part in, and each
+  group (member block, i, j) computes its part of B_i^T B_j as a dense numpy
+  product, chunked over members.
+
+So no group holds more than light_limit rows of one member or about
+``rows_per_group`` rows of a block pair, however many loans one member or
+one book accounts for. Spark sums the partial counts per pair and keeps pairs
+with enough members. Books borrowed by fewer than ``min_members`` members
+cannot be in a qualifying pair and are dropped first, which is exact.
 """
 
 from __future__ import annotations
@@ -90,23 +90,22 @@ def _block_pair_counts(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"isbn_a": first, "isbn_b": second, "shared_members": shared})
 
 
-def pair_counts(pairs: DataFrame, min_members: int = 1, books_per_block: int = 2048,
-                rows_per_group: int = 2_000_000) -> DataFrame:
-    """Members shared by each pair of different books, kept when >= min_members.
+def _light_pair_counts(rows: DataFrame) -> DataFrame:
+    """Pair counts from members with few books: a self-join within each member."""
+    left = rows.select("member_id", F.col("isbn").alias("isbn_a"))
+    right = rows.select("member_id", F.col("isbn").alias("isbn_b"))
+    return (left.join(right, "member_id").where(F.col("isbn_a") < F.col("isbn_b"))
+            .groupBy("isbn_a", "isbn_b").agg(F.count(F.lit(1)).alias("shared_members")))
 
-    pairs: distinct (member_id, isbn). Output (isbn_a, isbn_b, shared_members)
-    with isbn_a < isbn_b in plain character order.
-    """
-    spark = pairs.sparkSession
-    ensure_checkpoint_dir(spark)
-    popular = (pairs.groupBy("isbn").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") >= F.lit(max(min_members, 1))).select("isbn"))
-    kept = pairs.join(popular, "isbn", "left_semi").checkpoint()
-    books = kept.agg(F.count_distinct("isbn").alias("n")).collect()[0]["n"]
+
+def _heavy_pair_counts(rows: DataFrame, books_per_block: int, rows_per_group: int) -> DataFrame:
+    """Pair counts from members with many books, by the blocked dense product."""
+    spark = rows.sparkSession
+    books = rows.agg(F.count_distinct("isbn").alias("n")).collect()[0]["n"]
     if not books:
         return spark.createDataFrame([], PAIR_SCHEMA)
     nb = max(1, math.ceil(books / books_per_block))
-    hashed = kept.withColumn("bb", F.pmod(F.xxhash64("isbn"), F.lit(nb)).cast("int"))
+    hashed = rows.withColumn("bb", F.pmod(F.xxhash64("isbn"), F.lit(nb)).cast("int"))
     # A group holds the rows of two book blocks divided among nm member
     # blocks; sizing nm from the two largest blocks keeps every group under
     # rows_per_group even when one book holds a large share of the rows.
@@ -119,9 +118,27 @@ def pair_counts(pairs: DataFrame, min_members: int = 1, books_per_block: int = 2
               .withColumn("lo", F.least("bb", "other"))
               .withColumn("hi", F.greatest("bb", "other"))
               .drop("other"))
-    partial = (spread.groupBy("mb", "lo", "hi")
-               .applyInPandas(_block_pair_counts, PAIR_SCHEMA))
-    return (partial.groupBy("isbn_a", "isbn_b")
+    return spread.groupBy("mb", "lo", "hi").applyInPandas(_block_pair_counts, PAIR_SCHEMA)
+
+
+def pair_counts(pairs: DataFrame, min_members: int = 1, books_per_block: int = 2048,
+                rows_per_group: int = 2_000_000, light_limit: int = 256) -> DataFrame:
+    """Members shared by each pair of different books, kept when >= min_members.
+
+    pairs: distinct (member_id, isbn). Output (isbn_a, isbn_b, shared_members)
+    with isbn_a < isbn_b in plain character order.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+    popular = (pairs.groupBy("isbn").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") >= F.lit(max(min_members, 1))).select("isbn"))
+    kept = pairs.join(popular, "isbn", "left_semi")
+    sizes = kept.groupBy("member_id").agg(F.count(F.lit(1)).alias("_k"))
+    sized = kept.join(sizes, "member_id").checkpoint()
+    light = _light_pair_counts(sized.where(F.col("_k") <= light_limit).drop("_k"))
+    heavy = _heavy_pair_counts(sized.where(F.col("_k") > light_limit).drop("_k"),
+                               books_per_block, rows_per_group)
+    return (light.unionByName(heavy)
+            .groupBy("isbn_a", "isbn_b")
             .agg(F.sum("shared_members").alias("shared_members"))
             .where(F.col("shared_members") >= F.lit(min_members)))
 

@@ -22,9 +22,11 @@ def test_book_pairs_small_blocks_match_sql(spark, data_dir):
     # Tiny blocks split the books over many block pairs and the members over
     # many member blocks, exercising the cross-block and diagonal groups.
     root = f"{data_dir}/sf0.01"
-    df = cooccurrence.book_pairs(read_table(spark, root, "issued_status"), 3,
-                                 books_per_block=7, rows_per_group=500)
-    assert_same_rows(df, reference_sql("book_pairs"), root)
+    loans = read_table(spark, root, "issued_status")
+    for light_limit in (0, 3):
+        df = cooccurrence.book_pairs(loans, 3, books_per_block=7, rows_per_group=500,
+                                     light_limit=light_limit)
+        assert_same_rows(df, reference_sql("book_pairs"), root)
 
 
 def _brute_force(rows, min_members):
@@ -46,8 +48,9 @@ def test_book_pairs_hot_member_and_odd_rows(spark):
     rows += [(f"M{m}", f"B{(m * 7 + k) % 30:02d}") for m in range(1, 12) for k in range(4)]
     rows += [(None, "B01"), ("M3", None), ("M4", "b01"), ("M4", "B01 ")]
     df = spark.createDataFrame(rows, "issued_member_id string, issued_book_isbn string")
-    for min_members in (1, 2, 3):
-        got = cooccurrence.book_pairs(df, min_members, books_per_block=4, rows_per_group=9)
+    for min_members, light_limit in ((1, 3), (2, 0), (3, 3), (2, 256)):
+        got = cooccurrence.book_pairs(df, min_members, books_per_block=4, rows_per_group=9,
+                                      light_limit=light_limit)
         assert sorted(map(tuple, got.collect())) == _brute_force(rows, min_members)
 
 

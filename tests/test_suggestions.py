@@ -56,7 +56,7 @@ def test_recommendations_match_brute_force(spark):
     for k, neighbors, min_members in ((3, 4, 2), (10, 20, 1)):
         got = recommend.book_recommendations(loans, k=k, neighbors=neighbors,
                                              min_members=min_members, books_per_block=6,
-                                             rows_per_group=40)
+                                             rows_per_group=40, light_limit=10)
         got_rows = sorted((r.member_id, r.isbn, round(r.score, 9), r.rank) for r in got.collect())
         assert got_rows == _brute_force(rows, k, neighbors, min_members)
 
