@@ -10,6 +10,7 @@ hot key (the self-service kiosk, a bestseller) is folded locally first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,32 @@ def loans_of_book(lib: Library, isbn: str = "978-0-000-00001-9") -> DataFrame:
     return lib.loans.where(F.col("issued_book_isbn") == F.lit(isbn)).select(*LOAN_COLUMNS)
 
 
+def lookup(df: DataFrame, column: str, keys: Iterable[str] | DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` equals one of ``keys`` (exact match).
+
+    A few keys become an IN filter that reaches the Parquet scan; a DataFrame
+    of keys (first column) becomes a semi join, so a key list of any size is
+    matched without passing through the driver.
+    """
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
+        return df.join(wanted, column, "left_semi").select(*df.columns)
+    return df.where(F.col(column).isin(list(keys)))
+
+
+def not_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is NOT IN the first column of ``keys``, with SQL's
+    NULL rules: a NULL key makes the answer unknown for every row, so nothing
+    is returned, and a row with a NULL value is never returned either. (A
+    plain anti join would keep both.)"""
+    key = keys.columns[0]
+    has_null = keys.where(F.col(key).isNull()).limit(1).count() > 0
+    if has_null:
+        return df.where(F.lit(False))
+    wanted = keys.select(F.col(key).alias(column)).distinct()
+    return df.where(F.col(column).isNotNull()).join(wanted, column, "left_anti").select(*df.columns)
+
+
 def books_in_category(lib: Library, category: str = "Classic") -> DataFrame:
     return lib.books.where(F.col("category") == F.lit(category)).select(*BOOK_COLUMNS)
 

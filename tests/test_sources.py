@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators import changes, integrity
+from shelfmark.operators import reports as report_ops
 from shelfmark.sources import files
 from shelfmark.sources.schemas import TABLES
 from shelfmark.sources.tables import Library, read_table
@@ -100,3 +101,17 @@ def test_named_checks_cover_the_report(spark, data_dir):
     assert blocked.count() == loans_named.join(with_returns, "issued_id", "left_semi").count()
     keys = integrity.key_violations(tables["issued_status"], "issued_id")
     assert keys.where(F.col("rule") == "duplicate_key").count() > 0
+
+
+def test_lookup_and_null_aware_not_in(spark, data_dir):
+    loans = read_table(spark, f"{data_dir}/odd", "issued_status")
+    some = [r.issued_id for r in loans.select("issued_id").distinct().limit(3).collect()]
+    by_list = report_ops.lookup(loans, "issued_id", some)
+    by_frame = report_ops.lookup(loans, "issued_id", spark.createDataFrame([(k,) for k in some], "k string"))
+    assert sorted(map(tuple, by_list.collect())) == sorted(map(tuple, by_frame.collect()))
+    assert by_list.count() == loans.where(F.col("issued_id").isin(some)).count()
+    keys = spark.createDataFrame([("a",), ("b",)], "k string")
+    rows = spark.createDataFrame([("a",), ("c",), (None,)], "v string")
+    assert [r.v for r in report_ops.not_in(rows, "v", keys).collect()] == ["c"]
+    with_null = keys.union(spark.createDataFrame([(None,)], "k string"))
+    assert report_ops.not_in(rows, "v", with_null).count() == 0
