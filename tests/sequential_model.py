@@ -1,7 +1,7 @@
 """A one-request-at-a-time model of the checkout and return procedures.
 
-It runs in plain Python over small collected tables and is the reference the
-set-based Spark implementation must agree with.
+It runs in plain Python over small collected tables; the set-based Spark
+implementation must agree with it.
 """
 
 from __future__ import annotations
