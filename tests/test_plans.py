@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import pytest
 
+from shelfmark.operators import analytics
+from shelfmark.operators import reports as report_ops
 from shelfmark.plans import reports
+from shelfmark.sources.tables import Library
+from tests.compare import normalized
 from tests.test_reports_sql import REPORTS
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -36,3 +40,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     schemas = [line[line.index("ReadSchema"):] for line in plan.splitlines() if "ReadSchema" in line]
     loans_scan = [s for s in schemas if "issued_book_isbn" in s]
     assert loans_scan and all("issued_member_id" not in s for s in loans_scan), schemas
+
+
+@pytest.mark.parametrize("name", ["branch_performance", "member_fines", "overdue_fines",
+                                  "member_activity_summary", "book_counts"])
+def test_partitioning_changes_no_result(spark, data_dir, name):
+    lib = Library.read(spark, f"{data_dir}/odd")
+    spread = lib.replace(loans=lib.loans.repartition(7, "issued_member_id"),
+                         returns=lib.returns.repartition(3), books=lib.books.coalesce(1))
+    job = getattr(report_ops, name, None) or getattr(analytics, name)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        moved = normalized(job(spread).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert moved == normalized(job(lib).collect())
