@@ -392,3 +392,42 @@ def overdue_notices(lib: Library, as_of: dt.date | str | None = DEFAULT_AS_OF,
                     "issued_id", "book_title", "issued_date", "days_overdue",
                     fine(F.col("days_overdue"), rate).alias("fine")))
 
+
+
+# Reminder stages: name and days overdue (past the grace period) at which each is sent.
+REMINDER_STAGES = (("first", 1), ("second", 15), ("final", 30))
+
+
+def overdue_reminders(lib: Library, as_of: dt.date | str | None = DEFAULT_AS_OF,
+                      since: dt.date | str | None = None, grace_days: int = 30) -> DataFrame:
+    """Reminders that fell due in the run window (since, as_of]: one row per
+    unreturned loan that reached a reminder stage in the window, with the
+    highest such stage, so a daily or weekly run sends each reminder once.
+
+    ``since`` is the previous run's as_of (default: seven days before as_of).
+    A stage is reached on issue date + grace_days + its day count.
+    """
+    day = as_date(as_of)
+    start = as_date(since) if since is not None else day - dt.timedelta(days=7)
+    loans = (lib.loans.where(F.col("issued_date").isNotNull())
+             .select("issued_member_id", "issued_id", "issued_date", "issued_book_isbn")
+             .dropDuplicates())
+    open_loans = with_unreturned_flag(loans, lib.returns).where("is_unreturned")
+    due = [F.when(F.date_add("issued_date", grace_days + n).between(
+                      F.date_add(F.lit(start), 1), F.lit(day)),
+                  F.struct(F.lit(i).alias("level"), F.lit(name).alias("reminder"),
+                           F.date_add("issued_date", grace_days + n).alias("due_date")))
+           for i, (name, n) in enumerate(REMINDER_STAGES)]
+    reached = (open_loans.withColumn("_due", F.array_max(F.filter(F.array(*due),
+                                                                  lambda x: x.isNotNull())))
+               .where(F.col("_due").isNotNull()))
+    people = lib.members.select(F.col("member_id").alias("issued_member_id"), "member_name",
+                                "member_address")
+    titles = lib.books.select(F.col("isbn").alias("issued_book_isbn"), "book_title")
+    return (reached.join(people, "issued_member_id", "inner")
+            .join(titles, "issued_book_isbn", "left")
+            .select(F.col("issued_member_id").alias("member_id"), "member_name", "member_address",
+                    "issued_id", "book_title", "issued_date",
+                    (F.datediff(F.lit(day), F.col("issued_date")) - grace_days).cast("int")
+                    .alias("days_overdue"),
+                    F.col("_due.reminder").alias("reminder"), F.col("_due.due_date").alias("due_date")))

@@ -233,3 +233,8 @@ def request_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per server hour and kind: requests and the client-to-server delay."""
     return analytics.request_latency(read_table(spark, root, "issue_requests"),
                                      read_table(spark, root, "return_requests"))
+
+
+def overdue_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Reminders due in the week before the report date, one per unreturned loan."""
+    return reports.overdue_reminders(_lib(spark, root))

@@ -1,4 +1,4 @@
-"""Column expressions: month boundaries, fines, labels, status and width rules."""
+"""Column expressions (month boundaries, fines, labels, status and width rules) and reminder timing."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.dates import iso_weekday, month_boundaries
 from shelfmark.functions.money import currency_label, fine
 from shelfmark.functions.text import clean_field, is_available, too_long, valid_price
+from shelfmark.operators import reports
+from shelfmark.sources.tables import Library
 
 
 def test_month_boundaries_count_calendar_edges(spark):
@@ -44,3 +46,19 @@ def test_status_width_and_feed_rules(spark):
     got = feed.select(clean_field("p").alias("c")).select("c", valid_price(F.col("c")).alias("ok")).collect()
     assert [(r.c, r.ok) for r in got] == [("6.00", True), (None, True), (None, True), ("4,50", False),
                                           ("7", True), ("-2.50", False)]
+
+
+def test_reminders_send_each_stage_once_across_runs(spark, data_dir):
+    lib = Library.read(spark, f"{data_dir}/sf0.01")
+    start = dt.date(2024, 11, 1)
+    days = [start + dt.timedelta(days=7 * i) for i in range(9)]
+    sent = []
+    for prev, day in zip(days, days[1:]):
+        rows = reports.overdue_reminders(lib, as_of=day, since=prev).collect()
+        sent += [(r.issued_id, r.issued_date, r.reminder) for r in rows]
+        assert all(prev < r.due_date <= day for r in rows)
+    # Weekly runs never repeat a (loan, stage) and one long run covering the
+    # same weeks finds the same loans at their highest stage.
+    assert len(sent) == len(set(sent)) > 0
+    whole = reports.overdue_reminders(lib, as_of=days[-1], since=days[0]).collect()
+    assert {(r.issued_id, r.issued_date) for r in whole} == {(i, d) for i, d, _ in sent}
