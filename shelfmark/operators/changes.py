@@ -97,17 +97,18 @@ def delete_loans(lib: Library, ids: Iterable[str] | DataFrame = ("IS00000121", "
                                              "left_semi"))
 
 
-def rekey_returns(returns: DataFrame,
-                  mapping: Iterable[tuple[str, str]] | DataFrame = (
-                      ("RS00000001", "RX00000001"), ("RS00000002", "RS00000003")),
-                  ) -> ChangeResult:
-    """Renames return ids through (old_id, new_id) pairs.
-
-    A pair is refused when its new_id already exists as a return_id, when another
-    pair has the same new_id, or when its old_id appears in another pair too
-    (the rename would be ambiguous). refused: (old_id, new_id, reason).
+def rekey(df: DataFrame, key: str, mapping: Iterable[tuple[str, str]] | DataFrame,
+          blocked: DataFrame | None = None) -> ChangeResult:
+    """Renames key values through (old_id, new_id) pairs.
+
+    A pair is refused when its new_id is NULL or already a key, when another
+    pair has the same new_id, when its old_id appears in another pair too (the
+    rename would be ambiguous), or when its old_id is in ``blocked`` (first
+    column; for example keys that child rows still name). Only keys named by
+    the pairs are looked up in the table, so the check does not shuffle it.
+    refused: (old_id, new_id, reason).
     """
-    spark = returns.sparkSession
+    spark = df.sparkSession
     if isinstance(mapping, DataFrame):
         pairs = mapping.toDF("old_id", "new_id")
     else:
@@ -115,26 +116,43 @@ def rekey_returns(returns: DataFrame,
                              StructField("new_id", StringType(), True)])
         pairs = spark.createDataFrame(list(mapping), schema)
     pairs = pairs.distinct()
-    existing = returns.select(F.col("return_id").alias("new_id")).distinct().withColumn(
-        "_exists", F.lit(True))
+    wanted = pairs.select("new_id").where(F.col("new_id").isNotNull()).distinct()
+    existing = (df.select(F.col(key).alias("new_id")).join(wanted, "new_id", "left_semi")
+                .distinct().withColumn("_exists", F.lit(True)))
     new_use = pairs.groupBy("new_id").agg(F.count(F.lit(1)).alias("_new_uses"))
     old_use = pairs.groupBy("old_id").agg(F.count(F.lit(1)).alias("_old_uses"))
     judged = (pairs.join(existing, "new_id", "left").join(new_use, "new_id", "left")
-              .join(old_use, "old_id", "left")
-              .withColumn("reason",
-                          F.when(F.col("new_id").isNull(), "null_new_id")
-                          .when(F.col("_exists").isNotNull(), "new_id_exists")
-                          .when(F.col("_new_uses") > 1, "new_id_reused")
-                          .when(F.col("_old_uses") > 1, "old_id_ambiguous")))
+              .join(old_use, "old_id", "left"))
+    held = F.lit(False)
+    if blocked is not None:
+        stops = (blocked.select(F.col(blocked.columns[0]).alias("old_id")).distinct()
+                 .withColumn("_blocked", F.lit(True)))
+        judged = judged.join(stops, "old_id", "left")
+        held = F.col("_blocked").isNotNull()
+    judged = judged.withColumn("reason",
+                               F.when(F.col("new_id").isNull(), "null_new_id")
+                               .when(F.col("_exists").isNotNull(), "new_id_exists")
+                               .when(F.col("_new_uses") > 1, "new_id_reused")
+                               .when(F.col("_old_uses") > 1, "old_id_ambiguous")
+                               .when(held, "has_children"))
     accepted = judged.where(F.col("reason").isNull()).select(
-        F.col("old_id").alias("return_id"), F.col("new_id"))
-    table = (returns.join(accepted, "return_id", "left")
-             .withColumn("return_id", F.coalesce("new_id", "return_id"))
-             .select(*returns.columns))
+        F.col("old_id").alias(key), F.col("new_id").alias("_new_key"))
+    table = (df.join(accepted, key, "left")
+             .withColumn(key, F.coalesce("_new_key", key))
+             .select(*df.columns))
     refused = judged.where(F.col("reason").isNotNull()).select("old_id", "new_id", "reason")
     return ChangeResult(table=table, refused=refused)
 
 
+def rekey_returns(returns: DataFrame,
+                  mapping: Iterable[tuple[str, str]] | DataFrame = (
+                      ("RS00000001", "RX00000001"), ("RS00000002", "RS00000003")),
+                  ) -> ChangeResult:
+    """Renames return ids through (old_id, new_id) pairs (no table refers to
+    return ids, so only collisions refuse a pair)."""
+    return rekey(returns, "return_id", mapping)
+
+
 def sync_book_status(lib: Library) -> DataFrame:
     """Sets status 'yes' on books named by a loan that has any return row."""
     came_back = (lib.loans.select("issued_id", F.col("issued_book_isbn").alias("isbn"))

@@ -115,3 +115,23 @@ def test_lookup_and_null_aware_not_in(spark, data_dir):
     assert [r.v for r in report_ops.not_in(rows, "v", keys).collect()] == ["c"]
     with_null = keys.union(spark.createDataFrame([(None,)], "k string"))
     assert report_ops.not_in(rows, "v", with_null).count() == 0
+
+
+def test_rekey_refuses_collisions_and_keys_with_children(spark, data_dir):
+    lib = Library.read(spark, f"{data_dir}/sf0.001")
+    tables = lib.by_table_name()
+    ids = [r.issued_id for r in lib.loans.select("issued_id").distinct().orderBy("issued_id").collect()]
+    returned = {r.issued_id for r in lib.returns.select("issued_id").distinct().collect()}
+    free = next(i for i in ids if i not in returned)
+    named = next(i for i in ids if i in returned)
+    mapping = [(free, "IS99999901"), (named, "IS99999902"), (ids[2], ids[3])]
+    blocked = integrity.blocked_changes(tables, "issued_status",
+                                        spark.createDataFrame([(o,) for o, _ in mapping], "k string"))
+    result = changes.rekey(lib.loans, "issued_id", mapping, blocked.select("key"))
+    reasons = {(r.old_id, r.reason) for r in result.refused.collect()}
+    assert (ids[2], "new_id_exists") in reasons
+    assert (named, "has_children") in reasons
+    assert (free, "has_children") not in reasons
+    renamed = result.table.where(F.col("issued_id") == "IS99999901").count()
+    assert renamed == lib.loans.where(F.col("issued_id") == free).count() > 0
+    assert result.table.count() == lib.loans.count()
