@@ -124,7 +124,7 @@ def pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001),
     ])
 
 
