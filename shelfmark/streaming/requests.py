@@ -21,6 +21,13 @@ when both logs are complete; a run told so (``logs_complete``) ends with a
 flush that applies whatever is still held. A run that stops without it keeps
 the held requests for the next run, so later files of the slower log are
 still applied in seq order.
+
+Compaction: every ``compact_every`` batch steps, the step first writes a
+snapshot of the accumulated loans, returns, used ids and last statuses
+(everything below its version), so later steps read the latest snapshot plus
+the few versions after it rather than every version since the start. A
+snapshot counts only once its marker is written, and rewriting it after a
+replay gives the same rows.
 """
 
 from __future__ import annotations
@@ -67,6 +74,10 @@ TABLE_SCHEMAS = {
 }
 
 
+# The tables whose rows accumulate into the current state.
+COMPACTED = ("new_loans", "new_returns", "status_changes", "used_ids")
+
+
 def as_requests(issues: DataFrame, returns_req: DataFrame) -> DataFrame:
     """Both request logs in one shape, with a kind column."""
     i = issues.select(F.lit("checkout").alias("kind"), "seq", "received_at", "requested_at",
@@ -96,8 +107,42 @@ class RequestState:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(_with_version(TABLE_SCHEMAS[table])).parquet(self.path(table))
 
+    def _versions_before(self, table: str, version: int) -> DataFrame:
+        """Rows of ``table`` below ``version``, with their version: the latest
+        snapshot (rows given the version just below it) plus later versions."""
+        snap = self.latest_snapshot_before(version)
+        deltas = self.read(table).where(F.col("version") < version)
+        if snap is None:
+            return deltas
+        folded = (self.spark.read.schema(TABLE_SCHEMAS[table])
+                  .parquet(f"{self.out}/snapshots/{table}/version={snap}")
+                  .withColumn("version", F.lit(snap - 1)))
+        return folded.unionByName(deltas.where(F.col("version") >= snap))
+
     def before(self, table: str, version: int) -> DataFrame:
-        return self.read(table).where(F.col("version") < version).drop("version")
+        return self._versions_before(table, version).drop("version")
+
+    def latest_snapshot_before(self, version: int) -> int | None:
+        try:
+            row = (self.spark.read.schema(_with_version(MARKER_SCHEMA))
+                   .parquet(f"{self.out}/snapshots/done").where(F.col("version") < version)
+                   .agg(F.max("version").alias("v")).collect()[0])
+        except AnalysisException:
+            return None
+        return None if row["v"] is None else int(row["v"])
+
+    def compact(self, version: int) -> None:
+        """Writes the accumulated state below ``version`` as one snapshot."""
+        for table in COMPACTED:
+            rows = self._versions_before(table, version)
+            if table == "status_changes":
+                rows = (rows.groupBy("isbn")
+                        .agg(F.max_by(F.struct("status", "seq"), F.struct("version", "seq")).alias("_l"))
+                        .select("isbn", "_l.status", "_l.seq"))
+            (rows.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("overwrite")
+             .parquet(f"{self.out}/snapshots/{table}/version={version}"))
+        (self.spark.createDataFrame([("snapshot",)], MARKER_SCHEMA).write.mode("overwrite")
+         .parquet(f"{self.out}/snapshots/done/version={version}"))
 
     def initialize(self) -> None:
         """Writes the empty version 0 of every table, unless a run already did."""
@@ -121,7 +166,7 @@ class RequestState:
         base = Library.read(self.spark, self.root)
         loans = base.loans.unionByName(self.before("new_loans", version))
         returns = base.returns.unionByName(self.before("new_returns", version))
-        last = (self.read("status_changes").where(F.col("version") < version)
+        last = (self._versions_before("status_changes", version)
                 .groupBy("isbn").agg(F.max_by("status", F.struct("version", "seq")).alias("_s")))
         books = (base.books.join(last, "isbn", "left")
                  .withColumn("status", F.coalesce("_s", "status")).select(*BOOKS.columns))
@@ -182,13 +227,14 @@ class RequestState:
 def run_request_stream(spark: SparkSession, issue_source: str, return_source: str, root: str,
                        out: str, max_files_per_trigger: int | None = None,
                        rows_per_bucket: int = 1_000_000,
-                       logs_complete: bool = True) -> RequestState:
+                       logs_complete: bool = True, compact_every: int = 50) -> RequestState:
     """Consumes everything available in both logs (restartable from ``out``).
 
     ``issue_source`` / ``return_source`` are paths or globs of the logs' Parquet
     files; ``root`` holds the stored base tables. With ``logs_complete`` the run
     ends by applying the requests still held back; pass False while more files
-    may arrive.
+    may arrive. Every ``compact_every`` micro-batches the state is compacted
+    into a snapshot (0 turns compaction off).
     """
     state = RequestState(spark, root, out)
     state.initialize()
@@ -203,7 +249,10 @@ def run_request_stream(spark: SparkSession, issue_source: str, return_source: st
                          reader(RETURN_REQUESTS.schema, return_source))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        state.apply(2 * batch_id + 2, batch, flush=False, rows_per_bucket=rows_per_bucket)
+        version = 2 * batch_id + 2
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact(version)
+        state.apply(version, batch, flush=False, rows_per_bucket=rows_per_bucket)
 
     query = (stream.writeStream.foreachBatch(step)
              .option("checkpointLocation", f"{state.out}/_checkpoint")

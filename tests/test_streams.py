@@ -67,12 +67,14 @@ def test_request_stream_matches_batch_across_restarts(spark, data_dir, scratch):
     issue_parts = split_log(spark, root, "issue_requests", f"{scratch}/ip", 5)
     return_parts = split_log(spark, root, "return_requests", f"{scratch}/rp", 3)
     isrc, rsrc, out = f"{scratch}/is", f"{scratch}/rs", f"{scratch}/out"
+    # Compacting every second micro-batch exercises reads through snapshots.
     requests.run_request_stream(spark, _stage(spark, issue_parts, isrc, 2),
                                 _stage(spark, return_parts, rsrc, 1), root, out,
-                                max_files_per_trigger=1, logs_complete=False)
+                                max_files_per_trigger=1, logs_complete=False, compact_every=2)
     state = requests.run_request_stream(spark, _stage(spark, issue_parts, isrc, 5),
                                         _stage(spark, return_parts, rsrc, 3), root, out,
-                                        max_files_per_trigger=1)
+                                        max_files_per_trigger=1, compact_every=2)
+    assert state.latest_snapshot_before(10 ** 9) is not None
     lib = Library.read(spark, root)
     batch = circulation.apply_requests(lib, read_table(spark, root, "issue_requests"),
                                        read_table(spark, root, "return_requests"))
