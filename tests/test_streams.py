@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import circulation
 from shelfmark.plans import reference_sql, streams
 from shelfmark.sources.tables import Library, read_table
-from shelfmark.streaming import logs, members, requests
+from shelfmark.streaming import members, requests
 from tests.compare import assert_same_rows
 
 
