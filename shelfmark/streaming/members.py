@@ -5,10 +5,13 @@ that is not a blocked delete. "Last" is a maximum, so it can be merged batch
 by batch in any arrival order: a late change older than one already applied
 loses the comparison and changes nothing.
 
-Each micro-batch N writes version N + 1 of two snapshots under ``out``: the
-per-member last change (the stream's state) and the members table derived
-from it. A batch reads only the version before its own and overwrites only
-its own, so a replayed batch rewrites the same rows.
+Each micro-batch N writes version N + 1 of the per-member last change (the
+stream's state, one row per changed member) under ``out/state``. A batch
+reads only the version before its own and overwrites only its own, so a
+replayed batch rewrites the same rows. The members table is the stored
+table with that state applied; it is written once when a run ends
+(``out/members/version=N``) rather than on every micro-batch, since a
+micro-batch changes few members of a large table.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ class MemberStream:
 
     def latest_version(self) -> int:
         try:
-            row = self._read("members", MEMBERS.schema).agg(F.max("version").alias("v")).collect()[0]
+            row = self._read("state", STATE_SCHEMA).agg(F.max("version").alias("v")).collect()[0]
         except AnalysisException:
             return 0
         return int(row["v"]) if row["v"] is not None else 0
@@ -56,9 +59,17 @@ class MemberStream:
         return self._read("state", STATE_SCHEMA).where(F.col("version") == version).drop("version")
 
     def members_at(self, version: int) -> DataFrame:
+        """The members table with the state of ``version`` applied."""
+        members = read_table(self.spark, self.root, "members")
         if version == 0:
-            return read_table(self.spark, self.root, "members")
-        return self._read("members", MEMBERS.schema).where(F.col("version") == version).drop("version")
+            return members
+        return changes.merge_member_changes(members, self.state_at(version))
+
+    def write_members(self, version: int) -> DataFrame:
+        """Writes the members table of ``version`` and returns it read back."""
+        path = f"{self.out}/members/version={version}"
+        self.members_at(version).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(MEMBERS.schema).parquet(path)
 
     def save_borrowers(self) -> None:
         """Writes the members some stored loan names, once per run, so that a
@@ -73,9 +84,6 @@ class MemberStream:
         incoming = changes.latest_effective_changes(changes.normalized_changes(batch), borrowers)
         state = merge_latest(self.state_at(version - 1), incoming)
         state.write.mode("overwrite").parquet(f"{self.out}/state/version={version}")
-        state = self.state_at(version)
-        members = changes.merge_member_changes(read_table(self.spark, self.root, "members"), state)
-        members.write.mode("overwrite").parquet(f"{self.out}/members/version={version}")
 
 
 def run_member_stream(spark: SparkSession, source: str, root: str, out: str,
@@ -95,4 +103,4 @@ def run_member_stream(spark: SparkSession, source: str, root: str, out: str,
              .option("checkpointLocation", f"{stream.out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return stream.members_at(stream.latest_version())
+    return stream.write_members(stream.latest_version())
