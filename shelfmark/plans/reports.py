@@ -1,7 +1,9 @@
 """Report jobs: each reads the tables under ``root`` and returns the report.
 
 These are the entry points a scheduler or notebook calls; the logic lives in
-``shelfmark.operators``. Parameters take their documented defaults.
+``shelfmark.operators``. Parameters take their documented defaults. The five
+reports the library keeps as tables (book_counts, cheap_books, branch_reports,
+active_members, overdue_fines) are saved as new tables and returned read back.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import analytics, cooccurrence, hierarchy, reports
+from shelfmark.session import work_dir
+from shelfmark.sources.sinks import materialize
 from shelfmark.sources.tables import Library, read_table
 
 
@@ -16,29 +20,41 @@ def _lib(spark: SparkSession, root: str) -> Library:
     return Library.read(spark, root)
 
 
-def book_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Loans per book that has been lent (saved as the book_counts table by the refresh)."""
-    return reports.book_counts(_lib(spark, root))
+def _save(spark: SparkSession, df: DataFrame, table: str, out: str | None) -> DataFrame:
+    """Saves a report as the new table ``out/<table>`` (a fresh folder under the
+    shared checkpoint folder when ``out`` is not given), failing if that table
+    already exists, and returns it read back."""
+    base = out.rstrip("/") if out else work_dir(spark, "saved_reports")
+    path = f"{base}/{table}"
+    materialize(df, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def cheap_books(spark: SparkSession, root: str) -> DataFrame:
-    """Books with rental below 4.0 (saved as the cheap_books table by the refresh)."""
-    return reports.cheap_books(_lib(spark, root))
+def book_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loans per book that has been lent, saved as the new table book_counts."""
+    return _save(spark, reports.book_counts(_lib(spark, root)), "book_counts", out)
 
 
-def branch_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Loans, returns and revenue per branch (saved as branch_reports by the refresh)."""
-    return reports.branch_performance(_lib(spark, root))
+def cheap_books(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Books with rental below 4.0, saved as the new table cheap_books."""
+    return _save(spark, reports.cheap_books(_lib(spark, root)), "cheap_books", out)
 
 
-def active_members(spark: SparkSession, root: str) -> DataFrame:
-    """Members with a loan since the start of the previous calendar month."""
-    return reports.active_members(_lib(spark, root))
+def branch_performance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loans, returns and revenue per branch, saved as the new table branch_reports."""
+    return _save(spark, reports.branch_performance(_lib(spark, root)), "branch_reports", out)
 
 
-def overdue_fines(spark: SparkSession, root: str) -> DataFrame:
-    """Overdue loans and fines per member, with their total loans."""
-    return reports.overdue_fines(_lib(spark, root))
+def active_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Members with a loan since the start of the previous calendar month, saved as
+    the new table active_members."""
+    return _save(spark, reports.active_members(_lib(spark, root)), "active_members", out)
+
+
+def overdue_fines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Overdue loans and fines per member, with their total loans, saved as the new
+    table overdue_fines."""
+    return _save(spark, reports.overdue_fines(_lib(spark, root)), "overdue_fines", out)
 
 
 def loans_by_employee(spark: SparkSession, root: str) -> DataFrame:

@@ -26,11 +26,12 @@ def test_report_plan_has_no_cartesian_product_or_python(spark, data_dir, name):
         assert op not in plan, (name, op)
 
 
-@pytest.mark.parametrize("name,column", [("recent_members", "reg_date"),
-                                         ("active_members", "issued_date"),
-                                         ("active_members_rolling", "issued_date")])
-def test_date_cutoff_reaches_the_scan(spark, data_dir, name, column):
-    plan = _plan(getattr(reports, name)(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("job,column", [
+    (lambda lib: report_ops.recent_members(lib), "reg_date"),
+    (lambda lib: report_ops.active_members(lib), "issued_date"),
+    (lambda lib: report_ops.active_members_rolling(lib), "issued_date")])
+def test_date_cutoff_reaches_the_scan(spark, data_dir, job, column):
+    plan = _plan(job(Library.read(spark, f"{data_dir}/sf0.001")))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any(f"GreaterThanOrEqual({column}" in line for line in pushed), pushed
 
