@@ -223,6 +223,17 @@ class RequestState:
     def current(self) -> Library:
         return self.library(10 ** 9)
 
+    def write_current(self) -> str:
+        """Writes the current loans, returns and books under ``current/version=N``
+        (N the latest step) and returns that folder."""
+        version = self.latest_before(10 ** 9)
+        folder = f"{self.out}/current/version={version}"
+        lib = self.current()
+        for name, df in (("issued_status", lib.loans), ("return_status", lib.returns),
+                         ("books", lib.books)):
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return folder
+
 
 def run_request_stream(spark: SparkSession, issue_source: str, return_source: str, root: str,
                        out: str, max_files_per_trigger: int | None = None,
@@ -261,4 +272,5 @@ def run_request_stream(spark: SparkSession, issue_source: str, return_source: st
     last = state.latest_before(10 ** 9)
     if logs_complete and last % 2 == 0:
         state.apply(last + 1, None, flush=True, rows_per_bucket=rows_per_bucket)
+    state.write_current()
     return state

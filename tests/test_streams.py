@@ -81,6 +81,11 @@ def test_request_stream_matches_batch_across_restarts(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in state.outcomes().collect())
     want = sorted(tuple(r) for r in batch.outcomes.collect())
     assert got == want
+    folder = state.write_current()
+    written = {name: spark.read.parquet(f"{folder}/{name}").count()
+               for name in ("issued_status", "return_status", "books")}
+    assert written == {"issued_status": batch.loans.count(), "return_status": batch.returns.count(),
+                       "books": batch.books.count()}
     current = state.current()
     assert sorted(map(tuple, current.books.collect())) == sorted(map(tuple, batch.books.collect()))
     assert current.loans.count() == batch.loans.count()
