@@ -177,12 +177,17 @@ def normalized_changes(changes: DataFrame) -> DataFrame:
 
 
 def blocked_deletes(changes: DataFrame, loans: DataFrame) -> DataFrame:
-    """Deletes of members that some loan names: (member_id, change_id)."""
+    """Deletes of members that some loan names: (member_id, change_id).
+
+    Only the members named by deletes are looked up among the loans, so the
+    loans are scanned and filtered rather than reduced to all their borrowers.
+    """
+    deletes = changes.where(F.col("op") == "delete")
+    targets = deletes.select("member_id").where(F.col("member_id").isNotNull()).distinct()
     borrowers = (loans.where(F.col("issued_member_id").isNotNull())
-                 .select(F.col("issued_member_id").alias("member_id")).distinct())
-    return (changes.where(F.col("op") == "delete")
-            .join(borrowers, "member_id", "left_semi")
-            .select("member_id", "change_id"))
+                 .select(F.col("issued_member_id").alias("member_id"))
+                 .join(targets, "member_id", "left_semi").distinct())
+    return deletes.join(borrowers, "member_id", "left_semi").select("member_id", "change_id")
 
 
 def latest_effective_changes(changes: DataFrame, loans: DataFrame) -> DataFrame:
