@@ -90,7 +90,8 @@ def delete_loans(lib: Library, ids: Iterable[str] | DataFrame = ("IS00000121", "
     """
     spark = lib.loans.sparkSession
     targets = _ids_frame(spark, ids, "issued_id").where(F.col("issued_id").isNotNull()).distinct()
-    blocked = targets.join(returned_ids(lib.returns), "issued_id", "left_semi")
+    named = (lib.returns.select("issued_id").join(targets, "issued_id", "left_semi").distinct())
+    blocked = targets.join(named, "issued_id", "left_semi")
     deletable = targets.join(blocked, "issued_id", "left_anti")
     return ChangeResult(table=lib.loans.join(deletable, "issued_id", "left_anti"),
                         refused=blocked.join(lib.loans.select("issued_id"), "issued_id",
