@@ -199,7 +199,11 @@ def screen_rows(candidates: DataFrame, child_col: str, parent: DataFrame,
     Each distinct candidate is accepted when its foreign key is NULL or names an
     existing parent key, and otherwise rejected with reason 'orphan'.
     """
-    keys = _parent_keys(parent, parent_col, child_col, "_p")
+    named = candidates.select(child_col).where(F.col(child_col).isNotNull()).distinct()
+    # Only parent keys that some candidate names are looked up, so the parent
+    # table is scanned and filtered rather than reduced to all its keys.
+    keys = (parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias(child_col))
+            .join(named, child_col, "left_semi").distinct().withColumn("_p", F.lit(True)))
     flagged = (candidates.dropDuplicates().join(keys, child_col, "left")
                .withColumn("accepted", F.col(child_col).isNull() | F.col("_p").isNotNull())
                .withColumn("reason", F.when(F.col("accepted"), "ok").otherwise("orphan"))
