@@ -58,174 +58,217 @@ def overdue_fines(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def loans_by_employee(spark: SparkSession, root: str) -> DataFrame:
+    """All loans one employee processed (default: the self-service kiosk)."""
     return reports.loans_by_employee(_lib(spark, root))
 
 
 def repeat_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Members with more than one loan, with their loan counts."""
     return reports.repeat_borrowers(_lib(spark, root))
 
 
 def books_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """The books of one category."""
     return reports.books_in_category(_lib(spark, root))
 
 
 def income_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Rental income per category, the current rental counted once per loan."""
     return reports.income_by_category(_lib(spark, root))
 
 
 def recent_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members registered within 180 days before the report date (later dates included)."""
     return reports.recent_members(_lib(spark, root))
 
 
 def staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Staff with their branch manager's name and the branch's address and phone."""
     return reports.staff_directory(_lib(spark, root))
 
 
 def books_above_price(spark: SparkSession, root: str) -> DataFrame:
+    """Books whose rental is above the threshold."""
     return reports.books_above_price(_lib(spark, root))
 
 
 def open_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loans that no return row names."""
     return reports.open_loans(_lib(spark, root))
 
 
 def overdue_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loans kept over 60 days, open or returned late, with the days over."""
     return reports.overdue_loans(_lib(spark, root), grace_days=60)
 
 
 def overdue_loans_30(spark: SparkSession, root: str) -> DataFrame:
+    """Loans kept over 30 days, open or returned late, with the days over."""
     return reports.overdue_loans(_lib(spark, root), grace_days=30)
 
 
 def active_members_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Members with a loan within the two months before the report date."""
     return reports.active_members_rolling(_lib(spark, root))
 
 
 def top_employees_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Employees with loans, the first three by name in descending order, with counts."""
     return reports.top_employees_by_name(_lib(spark, root))
 
 
 def top_employees(spark: SparkSession, root: str) -> DataFrame:
+    """The employees who processed the most loans, with their counts and branch."""
     return reports.top_employees(_lib(spark, root))
 
 
 def member_fines(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, all unreturned loans and their fines beyond 30 days (negative when recent)."""
     return reports.member_fines(_lib(spark, root))
 
 
 def member_history(spark: SparkSession, root: str) -> DataFrame:
+    """One member's loans with any returns."""
     return reports.member_history(_lib(spark, root))
 
 
 def books_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Books with a given availability status (case and trailing spaces ignored)."""
     return reports.books_by_status(_lib(spark, root))
 
 
 def loans_of_book(spark: SparkSession, root: str) -> DataFrame:
+    """Every loan of one ISBN."""
     return reports.loans_of_book(_lib(spark, root))
 
 
 def damaged_book_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Members who borrowed damaged books more than twice, with titles and counts."""
     return reports.damaged_book_borrowers(_lib(spark, root))
 
 
 def salary_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount and pay per branch and position."""
     return reports.salary_summary(_lib(spark, root))
 
 
 def registration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """New member registrations per calendar month."""
     return reports.registration_trend(_lib(spark, root))
 
 
 def high_demand_books(spark: SparkSession, root: str) -> DataFrame:
+    """The most-lent books with their loan counts."""
     return reports.high_demand_books(_lib(spark, root))
 
 
 def never_lent_books(spark: SparkSession, root: str) -> DataFrame:
+    """Books that no loan names, for stock review."""
     return reports.never_lent_books(_lib(spark, root))
 
 
 def loans_before_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Loans dated before the borrower registered."""
     return reports.loans_before_registration(_lib(spark, root))
 
 
 def duplicate_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Loans recorded as returned more than once."""
     return reports.duplicate_returns(_lib(spark, root))
 
 
 def title_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose copied title differs from the book's catalogue title."""
     return reports.title_mismatches(_lib(spark, root))
 
 
 def dormant_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members who borrowed before but not within the last year."""
     return reports.dormant_members(_lib(spark, root))
 
 
 def overdue_notices(spark: SparkSession, root: str) -> DataFrame:
+    """One notice per unreturned loan past the grace period, with address and fine."""
     return reports.overdue_notices(_lib(spark, root))
 
 
 def member_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per member: loans, open loans, first and last loan dates and rental spent."""
     return analytics.member_activity_summary(_lib(spark, root))
 
 
 def branch_monthly_circulation(spark: SparkSession, root: str) -> DataFrame:
+    """Loans, borrowers and rental revenue per branch and month."""
     return analytics.branch_monthly_circulation(_lib(spark, root))
 
 
 def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Loans and distinct borrowers per category and month."""
     return analytics.category_monthly_trend(_lib(spark, root))
 
 
 def employee_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Loans processed per employee and month, the kiosk included."""
     return analytics.employee_monthly_workload(_lib(spark, root))
 
 
 def loan_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How long returned loans were kept, per category."""
     return analytics.loan_duration_stats(_lib(spark, root))
 
 
 def late_return_rate_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Share of returned loans brought back after more than 30 days, per branch."""
     return analytics.late_return_rate_by_branch(_lib(spark, root))
 
 
 def member_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowing of registration cohorts by months since registration."""
     return analytics.member_cohort_activity(_lib(spark, root))
 
 
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per branch and day of the week, for staffing."""
     return analytics.weekday_profile(_lib(spark, root))
 
 
 def top_members_by_rent(spark: SparkSession, root: str) -> DataFrame:
+    """The members whose loans brought in the most rental."""
     return analytics.top_members_by_rent(_lib(spark, root))
 
 
 def author_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Loans, lent titles and borrowers per author."""
     return analytics.author_popularity(_lib(spark, root))
 
 
 def publisher_income(spark: SparkSession, root: str) -> DataFrame:
+    """Rental income and loans per publisher."""
     return analytics.publisher_income(_lib(spark, root))
 
 
 def branch_open_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Current open loans and their rental value per branch."""
     return analytics.branch_open_loans(_lib(spark, root))
 
 
 def status_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Books whose stored availability contradicts the loan records."""
     return analytics.status_conflicts(_lib(spark, root))
 
 
 def approx_distinct_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct borrowers per book (HyperLogLog++)."""
     return analytics.approx_distinct_borrowers(_lib(spark, root))
 
 
 def approx_monthly_active_members(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct borrowers per month (HyperLogLog++)."""
     return analytics.approx_monthly_active_members(_lib(spark, root))
 
 
 def loan_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile days kept per category."""
     return analytics.loan_duration_quantiles(_lib(spark, root))
 
 
