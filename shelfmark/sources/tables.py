@@ -44,6 +44,12 @@ class Library:
         values.update(changes)
         return Library(**values)
 
+    def register_views(self, prefix: str = "") -> None:
+        """Registers the six tables as temporary views under their source-system
+        names (with an optional prefix), for ad hoc Spark SQL."""
+        for name, df in self.by_table_name().items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+
     def by_table_name(self) -> dict[str, DataFrame]:
         return {"branch": self.branch, "employees": self.employees, "members": self.members,
                 "books": self.books, "issued_status": self.loans, "return_status": self.returns}

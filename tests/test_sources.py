@@ -135,3 +135,12 @@ def test_rekey_refuses_collisions_and_keys_with_children(spark, data_dir):
     renamed = result.table.where(F.col("issued_id") == "IS99999901").count()
     assert renamed == lib.loans.where(F.col("issued_id") == free).count() > 0
     assert result.table.count() == lib.loans.count()
+
+
+def test_tables_as_sql_views(spark, data_dir):
+    lib = Library.read(spark, f"{data_dir}/sf0.001")
+    lib.register_views(prefix="lib_")
+    got = spark.sql("SELECT count(*) AS n FROM lib_issued_status i "
+                    "LEFT ANTI JOIN lib_return_status r ON r.issued_id = i.issued_id").first().n
+    want = lib.loans.join(lib.returns.select("issued_id"), "issued_id", "left_anti").count()
+    assert got == want
