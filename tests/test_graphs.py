@@ -5,6 +5,8 @@ from __future__ import annotations
 from itertools import combinations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from shelfmark.operators import cooccurrence, hierarchy
 from shelfmark.plans import reference_sql, reports
@@ -82,3 +84,19 @@ def test_management_chain_loops_tails_and_self_managers(spark):
     links = {e: (manager_of.get(b) if manager_of.get(b) in emp_ids else None) for e, b in staff}
     want = sorted((e, *_walk(links, e)) for e, _ in staff)
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_book_pairs_match_brute_force_on_generated_loans(spark):
+    member = st.sampled_from(["M1", "M2", "M3", "M4", "M5", None])
+    book = st.sampled_from(["B1", "B2", "B3", "B4", "B5", "B6", "b1", None])
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(member, book), min_size=1, max_size=40),
+           st.integers(1, 3), st.sampled_from([0, 2, 256]))
+    def check(rows, min_members, light_limit):
+        df = spark.createDataFrame(rows, "issued_member_id string, issued_book_isbn string")
+        got = cooccurrence.book_pairs(df, min_members, books_per_block=2, rows_per_group=5,
+                                      light_limit=light_limit)
+        assert sorted(map(tuple, got.collect())) == _brute_force(rows, min_members)
+
+    check()
