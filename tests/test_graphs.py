@@ -100,3 +100,23 @@ def test_book_pairs_match_brute_force_on_generated_loans(spark):
         assert sorted(map(tuple, got.collect())) == _brute_force(rows, min_members)
 
     check()
+
+
+def test_management_chain_matches_walk_on_generated_staff(spark):
+    emp = st.sampled_from([f"E{i}" for i in range(8)])
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(emp, st.sampled_from(["L0", "L1", "L2", "L3", "L4", None])),
+                    min_size=1, max_size=8, unique_by=lambda r: r[0]),
+           st.lists(st.sampled_from([f"E{i}" for i in range(10)] + [None]), min_size=5, max_size=5))
+    def check(staff, managers):
+        branches = [(f"L{i}", m) for i, m in enumerate(managers)]
+        got = hierarchy.management_chain(
+            spark.createDataFrame(staff, "emp_id string, branch_id string"),
+            spark.createDataFrame(branches, "branch_id string, manager_id string"))
+        emp_ids = {e for e, _ in staff}
+        manager_of = dict(branches)
+        links = {e: (manager_of.get(b) if manager_of.get(b) in emp_ids else None) for e, b in staff}
+        assert sorted(map(tuple, got.collect())) == sorted((e, *_walk(links, e)) for e, _ in staff)
+
+    check()
