@@ -6,10 +6,13 @@ every row of its table and returns one row per input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import decontaminate, near_vectors, sharding, simhash
+from shelfmark.llm import (decontaminate, html_text, near_vectors, pieces, quality, sharding, simhash, storage,
+                           toxicity, warc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +44,73 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.assign_shards(_table(spark, root, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives, then read the records back from them."""
+    read = warc.read_archives(warc.write_archives(_table(spark, root, "pages")))
+    return read.where("problem IS NULL").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _labelled(spark: SparkSession, root: str, docs: DataFrame, rows: Column, max_rows: int) -> DataFrame:
+    """Texts and labels of about ``max_rows`` labelled documents, chosen by a hash of their ids."""
+    labels = storage.bounded_sample(_table(spark, root, "labels").where(rows), F.col("doc_id"), max_rows)
+    found = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")  # at most about max_rows labels
+    return storage.materialize(found, "labelled")
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A third of all documents, by id, from which no toxicity label is learned."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_lexicon(spark: SparkSession, root: str, max_labelled: int = 20_000) -> toxicity.Lexicon:
+    """The lexicon learned from at most about ``max_labelled`` labelled documents."""
+    learnable = ~_held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)
+    return toxicity.learn_lexicon(_labelled(spark, root, _table(spark, root, "documents"), learnable, max_labelled))
+
+
+def document_toxicity(spark: SparkSession, root: str, toxic_from: float = 0.7) -> DataFrame:
+    """A toxicity score of every document."""
+    lexicon = toxicity_lexicon(spark, root)
+    return (_table(spark, root, "documents")
+            .select("doc_id", _held_out(F.col("doc_id")).alias("held_out"),
+                    toxicity.toxicity(F.col("text"), lexicon).alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxic_from).cast("int")))
+
+
+def quality_model(spark: SparkSession, root: str, max_labelled: int = 10_000) -> quality.GradeModel:
+    """Grades 0 (poor), 1 (fair writing, toxic) and 2 (fair writing), learned from labelled documents."""
+    labelled = _labelled(spark, root, _table(spark, root, "documents"), F.col("quality").isin(0, 1), max_labelled)
+    grades = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+    return quality.learn_grades(labelled.select("text", grades.alias("grade")))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document, the chance that it is not poor, and whether to select it."""
+    model = quality_model(spark, root)
+    graded = _table(spark, root, "documents").select("doc_id", quality.grade(F.col("text"), model).alias("g"))
+    return graded.select("doc_id", F.col("g.expected_grade").alias("expected_grade"),
+                         quality.reaches(F.col("g.tails"), 0).alias("fair_probability"),
+                         (quality.reaches(F.col("g.tails"), 0) >= 0.5).alias("selected"))
+
+
+def document_tokens(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them restores its text."""
+    model_file = model_file or default_model_file()
+    encoded = pieces.encode(_table(spark, root, "documents").select("doc_id", "text"), model_file)
+    return pieces.decode(encoded, model_file).select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def default_model_file() -> str:
+    """The byte-pair SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
