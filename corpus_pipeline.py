@@ -51,7 +51,8 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``, written first so that a short list is joined without moving texts."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(
+        *[f"`{name}`" for name in docs.columns])
 
 
 STAGES = [
