@@ -28,6 +28,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from shelfmark.llm.storage import materialize
 
@@ -119,6 +120,17 @@ def _vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(model_file)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 100) -> Iterator[pa.RecordBatch]:
+    """Short batches, so that a task holds the Python objects of few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _with(schema: StructType, name: str, kind: DataType) -> StructType:
+    return StructType([*schema.fields, StructField(name, kind)])
+
+
 STATE = "struct<gap:int,piece:string>"
 
 
@@ -172,13 +184,16 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", chunk_chars
     alike, an empty table stays empty, and all columns are kept; an existing
     ``token_ids`` is replaced. ``model_file`` must be readable on all executors.
     """
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else _vocabulary(model_file).library.encode(t))
-
     docs = docs.drop("token_ids")
     giant = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
-    short = docs.where(~giant).withColumn("token_ids", encoded(F.col(text_col)))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = _vocabulary(model_file).library
+        for batch in _slices(batches):
+            ids = [None if t is None else np.array(library.encode(t), np.int32) for t in batch.column(text_col).to_pylist()]
+            yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+
+    short = docs.where(~giant).mapInArrow(encoded, _with(docs.schema, "token_ids", ArrayType(IntegerType())))
     giants = materialize(docs.where(giant).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                                                   F.monotonically_increasing_id().alias("row")), "giants")
     scanned = _scan_giants(giants.select("row", F.col(f"doc.`{text_col}`").alias("text")), model_file, chunk_chars)
@@ -187,8 +202,11 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", chunk_chars
 
 def decode(encoded: DataFrame, model_file: str, out_col: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its ``token_ids`` stand for; NULL for NULL ids."""
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: None if i is None else _vocabulary(model_file).library.decode(np.asarray(i).tolist()))
-
-    return encoded.withColumn(out_col, decoded("token_ids"))
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = _vocabulary(model_file).library
+        for batch in _slices(batches):
+            texts = [None if i is None else library.decode(i) for i in batch.column("token_ids").to_pylist()]
+            yield batch.append_column(out_col, pa.array(texts, pa.string()))
+
+    encoded = encoded.drop(out_col)
+    return encoded.mapInArrow(decoded, _with(encoded.schema, out_col, StringType()))
