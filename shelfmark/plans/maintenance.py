@@ -49,13 +49,13 @@ def load_library_tables(spark: SparkSession, root: str, out: str | None = None)
                  F.to_json(F.struct(*spec.columns)).alias("row"))
          .write.mode("append").parquet(f"{base}/quarantine"))
         accepted[name] = spark.read.schema(spec.schema).parquet(f"{base}/accepted/{name}")
-        counts = (flagged.groupBy(F.lit(name).alias("table_name"))
-                  .agg(F.count_if(F.col("reason").isNull()).alias("rows_accepted"),
-                       F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
-        read = raw.groupBy(F.lit(name).alias("table_name")).agg(
-            F.count(F.lit(1)).alias("rows_read"))
-        summaries.append(read.join(counts, "table_name", "inner").select(
-            "table_name", "rows_read", "rows_accepted", "rows_rejected"))
+        # Totals without a grouping key, so that an empty table has a row of zeros.
+        read = raw.select(F.lit(1).alias("read"), F.lit(0).alias("accepted"), F.lit(0).alias("rejected"))
+        judged = flagged.select(F.lit(0).alias("read"), F.col("reason").isNull().cast("int").alias("accepted"),
+                                F.col("reason").isNotNull().cast("int").alias("rejected"))
+        summaries.append(read.unionAll(judged).agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(f"rows_{c}") for c in ("read", "accepted", "rejected")])
+            .select(F.lit(name).alias("table_name"), "rows_read", "rows_accepted", "rows_rejected"))
     out_df = summaries[0]
     for part in summaries[1:]:
         out_df = out_df.unionByName(part)

@@ -18,9 +18,12 @@ The result lists every table written, with its row count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.dates import DEFAULT_AS_OF
 from shelfmark.operators import changes, circulation, reports
 from shelfmark.plans import maintenance
 from shelfmark.plans.requests import write_request_result
@@ -37,6 +40,8 @@ SAVED_REPORTS = {
     "overdue_fines": reports.overdue_fines,
 }
 
+DATED_REPORTS = ("active_members", "overdue_fines")
+
 
 def _library(spark: SparkSession, folders: dict[str, str]) -> Library:
     tables = {name: spark.read.schema(TABLES[name].schema).parquet(path)
@@ -46,9 +51,11 @@ def _library(spark: SparkSession, folders: dict[str, str]) -> Library:
                    loans=tables["issued_status"], returns=tables["return_status"])
 
 
-def nightly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, root: str, out: str | None = None,
+                    as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """Runs the whole refresh over the tables and logs under ``root``; returns
-    (stage, table_name, path, rows) for every table written."""
+    (stage, table_name, path, rows) for every table written. The dated reports
+    (active members, overdue fines) are made as of ``as_of``."""
     base = out.rstrip("/") if out else work_dir(spark, "nightly_refresh")
     written: list[tuple[str, str, str]] = []
 
@@ -85,7 +92,8 @@ def nightly_refresh(spark: SparkSession, root: str, out: str | None = None) -> D
 
     lib = _library(spark, current)
     for name, report in SAVED_REPORTS.items():
-        write_table(report(lib), f"{base}/reports/{name}")
+        dated = {"as_of": as_of} if name in DATED_REPORTS else {}
+        write_table(report(lib, **dated), f"{base}/reports/{name}")
         written.append(("reports", name, f"{base}/reports/{name}"))
     for name, path in current.items():
         written.append(("final", name, path))
