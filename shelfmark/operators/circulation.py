@@ -21,10 +21,9 @@ How the order is kept without a per-request loop:
   instead of landing in one window partition.
 * A return of a loan created by this run's own checkout is accepted only if
   that checkout succeeded, which in turn may depend on earlier such
-  returns. These are settled by iterating to a fixpoint; each value depends
-  only on strictly earlier requests, so the iteration converges within the
-  longest chain of such dependencies, and only ISBNs that have such returns
-  take part.
+  returns. Each such dependency is a link from a checkout to an earlier one;
+  chains of links are settled by pointer doubling, so a book lent and returned
+  n times takes about log2(n) rounds.
 """
 
 from __future__ import annotations
@@ -179,7 +178,7 @@ def seq_splits(events: DataFrame, rows_per_bucket: int) -> list[float] | None:
         return None
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(events.select(F.col("seq").cast("double").alias("s"))
-                      .approxQuantile("s", probs, 0.001)))
+                      .approxQuantile("s", probs, min(0.001, 0.25 / n))))
     return [-float("inf")] + cuts + [float("inf")] if cuts else None
 
 
@@ -187,8 +186,8 @@ def last_state_before(events: DataFrame, splits: list[float] | None = None) -> D
     """For each event, the state set by the last earlier state event on its ISBN.
 
     events: isbn, seq, state (boolean; NULL for events that set nothing).
-    Adds ``prior_state`` (NULL when no earlier event set a state). With
-    ``splits``, the running maximum is taken within (isbn, seq bucket) and
+    Adds ``prior_state`` and ``prior_seq``, the state and seq of that event (NULL
+    when no earlier event set a state). With ``splits``, the running maximum is taken within (isbn, seq bucket) and
     combined with a prefix over the per-bucket maxima, so no task holds more
     than one bucket of a hot ISBN.
     """
@@ -196,9 +195,7 @@ def last_state_before(events: DataFrame, splits: list[float] | None = None) -> D
                                                F.struct("seq", "state")))
     if splits is None:
         w = Window.partitionBy("isbn").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        prior = marked.withColumn("_prior", F.max("_mark").over(w))
-        return prior.withColumn("prior_state", F.col("_prior").getField("state")).drop(
-            "_mark", "_prior")
+        return _with_prior(marked.withColumn("_prior", F.max("_mark").over(w))).drop("_mark")
     bucketizer = Bucketizer(splits=splits, inputCol="_s", outputCol="bucket")
     bucketed = bucketizer.transform(marked.withColumn("_s", F.col("seq").cast("double"))).drop("_s")
     inner = Window.partitionBy("isbn", "bucket").orderBy("seq").rowsBetween(
@@ -210,60 +207,90 @@ def last_state_before(events: DataFrame, splits: list[float] | None = None) -> D
                        Window.unboundedPreceding, -1)))
                .select("isbn", "bucket", "_before"))
     joined = within.join(summary, ["isbn", "bucket"], "left")
-    prior = F.greatest(F.col("_in"), F.col("_before"))
-    return joined.withColumn("prior_state", prior.getField("state")).drop(
+    return _with_prior(joined.withColumn("_prior", F.greatest("_in", "_before"))).drop(
         "_mark", "_in", "_before", "bucket")
 
 
-def _state(kind: F.Column, accepted: F.Column) -> F.Column:
-    return (F.when(kind == "checkout", F.lit(False))
-            .when(kind == "stored_return", F.lit(True))
-            .when((kind == "new_return") & accepted, F.lit(True)))
+def _with_prior(df: DataFrame) -> DataFrame:
+    return (df.withColumn("prior_state", F.col("_prior.state"))
+            .withColumn("prior_seq", F.col("_prior.seq")).drop("_prior"))
 
 
-def resolve_events(events: DataFrame, initial: DataFrame, rows_per_bucket: int = 1_000_000,
-                   max_rounds: int = 10_000) -> DataFrame:
+def settle_links(links: DataFrame) -> DataFrame:
+    """Decides checkouts that depend on earlier checkouts.
+
+    links: seq, target_seq, target_issued. A checkout is issued if any of its
+    targets is; target_issued is NULL where the target has links itself. Returns
+    (seq, issued).
+
+    In each round a link to a checkout with one open target moves on to that
+    target, so distances double and chains settle in logarithmic time. A checkout
+    with several open targets waits until all but one are known, or one is
+    issued. The earliest open checkout always settles, so the rounds end.
+    """
+    is_open = F.col("target_issued").isNull()
+    links = links.checkpoint()
+    while True:
+        open_target = F.when(is_open, F.col("target_seq"))
+        nodes = (links.groupBy("seq")
+                 .agg(F.bool_or("target_issued").alias("_any"), F.min(open_target).alias("_first"),
+                      F.max(open_target).alias("_last"))
+                 .select("seq", F.when(F.col("_any"), True).when(F.col("_first").isNull(), False)
+                         .alias("issued"),
+                         F.when(F.col("_first") == F.col("_last"), F.col("_first")).alias("_next")))
+        if links.where(is_open).isEmpty():
+            return nodes.select("seq", "issued")
+        targets = nodes.select(F.col("seq").alias("target_seq"), "issued", "_next")
+        moved = (links.where(is_open).join(targets, "target_seq")
+                 .select("seq", F.when(F.col("issued").isNull(), F.col("_next")).alias("_next"),
+                         "target_seq", F.col("issued").alias("target_issued"))
+                 .select("seq", F.coalesce("_next", "target_seq").alias("target_seq"), "target_issued"))
+        links = links.where(~is_open).unionByName(moved).distinct().checkpoint()
+
+
+def resolve_events(events: DataFrame, initial: DataFrame,
+                   rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Decides every checkout (issued or not) and every return of a new loan.
 
     events: isbn, seq, kind ('checkout', 'stored_return', 'new_return'),
-    target_seq (the checkout a new_return needs), accepted (for new_return).
+    target_seq (the checkout a new_return needs).
     initial: isbn, initial (stored availability).
-    Returns events with ``issued`` for checkouts and ``accepted`` for returns.
+    Returns isbn, seq, kind, issued (for checkouts) and accepted (for returns).
+
+    A checkout leaves its book unavailable and a stored return leaves it
+    available, whatever came before. So a checkout is issued if the last such
+    event before it was a stored return, or if a return since then belongs to a
+    checkout that was issued.
     """
     ensure_checkpoint_dir(events.sparkSession)
     events = events.checkpoint()
-    splits = seq_splits(events, rows_per_bucket)
-
-    def decide(ev: DataFrame) -> DataFrame:
-        with_state = ev.withColumn("state", _state(F.col("kind"), F.col("accepted")))
-        prior = last_state_before(with_state, splits).join(initial, "isbn", "left")
-        return prior.withColumn(
-            "issued", F.when(F.col("kind") == "checkout",
-                             F.coalesce(F.col("prior_state"), F.col("initial"), F.lit(False))))
-
-    dependent_isbns = events.where(F.col("kind") == "new_return").select("isbn").distinct()
-    simple = events.join(dependent_isbns, "isbn", "left_anti")
-    settled = decide(simple)
-    hard = events.join(dependent_isbns, "isbn", "left_semi")
-    current = hard.withColumn("accepted", F.when(F.col("kind") == "new_return", F.lit(False))
-                              .otherwise(F.col("accepted"))).checkpoint()
-    for _ in range(max_rounds):
-        decided = decide(current)
-        issued = (decided.where(F.col("kind") == "checkout")
-                  .select(F.col("seq").alias("target_seq"), F.col("issued").alias("_target_ok")))
-        nxt = (decided.join(issued, "target_seq", "left")
-               .withColumn("_new_acc", F.when(F.col("kind") == "new_return",
-                                              F.coalesce("_target_ok", F.lit(False)))
-                           .otherwise(F.col("accepted")))
-               .checkpoint())
-        changed = nxt.where(F.col("kind") == "new_return").where(
-            F.col("_new_acc") != F.col("accepted")).count()
-        if changed == 0:
-            done = nxt.drop("_target_ok", "_new_acc")
-            return settled.select(*done.columns).unionByName(done)
-        current = nxt.select("isbn", "seq", "kind", "target_seq",
-                             F.col("_new_acc").alias("accepted"))
-    raise RuntimeError("request dependencies did not settle")
+    kind = F.col("kind")
+    state = F.when(kind == "checkout", False).when(kind == "stored_return", True)
+    placed = (last_state_before(events.withColumn("state", state), seq_splits(events, rows_per_bucket))
+              .join(initial, "isbn", "left").checkpoint())
+
+    checkouts = placed.where(kind == "checkout").select(
+        "isbn", "seq", "prior_seq", F.coalesce("prior_state", "initial", F.lit(False)).alias("free"))
+    since = placed.where(kind == "new_return").select("prior_seq", "target_seq").distinct()
+    # Both follow the same event, and the next checkout ends the stretch after it.
+    links = (checkouts.where(~F.col("free")).join(since, "prior_seq")
+             .select("seq", "target_seq").checkpoint())
+    linked = links.select("seq").distinct().withColumn("_linked", F.lit(True))
+    known = (checkouts.join(linked, "seq", "left")
+             .select("isbn", "seq", F.when(F.col("_linked").isNull(), F.col("free")).alias("issued"))
+             .checkpoint())
+    settled = settle_links(links.join(
+        known.select(F.col("seq").alias("target_seq"), F.col("issued").alias("target_issued")), "target_seq"))
+    decided = (known.join(settled.withColumnRenamed("issued", "_settled"), "seq", "left")
+               .select("isbn", "seq", F.coalesce("issued", "_settled").alias("issued")).checkpoint())
+
+    nothing = F.lit(None).cast("boolean")
+    returns = (placed.where(kind != "checkout").select("isbn", "seq", "kind", "target_seq")
+               .join(decided.select(F.col("seq").alias("target_seq"), "issued"), "target_seq", "left")
+               .select("isbn", "seq", "kind", nothing.alias("issued"),
+                       ((kind == "stored_return") | F.col("issued")).alias("accepted")))
+    return decided.select("isbn", "seq", F.lit("checkout").alias("kind"), "issued",
+                          nothing.alias("accepted")).unionByName(returns)
 
 
 def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
@@ -279,8 +306,7 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
     rets = judge_returns(returns_req, lib, checkouts, used_return_ids).checkpoint()
 
     valid_checkouts = checkouts.where(F.col("rule").isNull()).select(
-        "isbn", "seq", F.lit("checkout").alias("kind"), F.lit(None).cast("bigint").alias("target_seq"),
-        F.lit(None).cast("boolean").alias("accepted"))
+        "isbn", "seq", F.lit("checkout").alias("kind"), F.lit(None).cast("bigint").alias("target_seq"))
     returned_ids = rets.where(F.col("loan_kind") == "stored").select("issued_id").distinct()
     loan_books = (lib.loans.where(F.col("issued_id").isNotNull() & F.col("issued_book_isbn").isNotNull())
                   .select("issued_id", F.col("issued_book_isbn").alias("isbn"))
@@ -289,12 +315,10 @@ def apply_requests(lib: Library, issues: DataFrame, returns_req: DataFrame,
     stored_returns = (rets.where(F.col("loan_kind") == "stored").select("seq", "issued_id")
                       .join(loan_books, "issued_id", "inner")
                       .select("isbn", "seq", F.lit("stored_return").alias("kind"),
-                              F.lit(None).cast("bigint").alias("target_seq"),
-                              F.lit(True).alias("accepted")))
+                              F.lit(None).cast("bigint").alias("target_seq")))
     new_returns = (rets.where(F.col("loan_kind") == "new")
                    .select(F.col("target_isbn").alias("isbn"), "seq",
-                           F.lit("new_return").alias("kind"), "target_seq",
-                           F.lit(None).cast("boolean").alias("accepted")))
+                           F.lit("new_return").alias("kind"), "target_seq"))
     events = valid_checkouts.unionByName(stored_returns).unionByName(new_returns)
     initial = lib.books.select("isbn", is_available("status").alias("initial"))
     # Materialized once: the outcomes, new rows and final statuses all read it.

@@ -19,13 +19,18 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out.rstrip("/") if out else work_dir(spark, name)
 
 
-def write_request_result(result: circulation.RequestResult, base: str) -> None:
-    """Writes the new loans, returns and books tables and the outcome tables."""
-    write_table(result.outcomes, f"{base}/outcomes")
-    write_table(result.checkouts, f"{base}/checkout_outcomes")
-    write_table(result.return_outcomes, f"{base}/return_outcomes")
-    write_table(result.loans, f"{base}/issued_status")
-    write_table(result.returns, f"{base}/return_status")
+def write_request_result(result: circulation.RequestResult, base: str,
+                         issues: bool = True, returns: bool = True) -> None:
+    """Writes the new tables and the outcome tables; without checkouts (``issues``)
+    no loans table and without returns no returns table, as neither then changes."""
+    if issues:
+        write_table(result.checkouts, f"{base}/checkout_outcomes")
+        write_table(result.loans, f"{base}/issued_status")
+    if returns:
+        write_table(result.return_outcomes, f"{base}/return_outcomes")
+        write_table(result.returns, f"{base}/return_status")
+    if issues and returns:
+        write_table(result.outcomes, f"{base}/outcomes")
     write_table(result.books, f"{base}/books")
 
 
@@ -34,7 +39,7 @@ def process_checkouts(spark: SparkSession, root: str, out: str | None = None) ->
     base = _out(spark, "process_checkouts", out)
     result = circulation.process_checkouts(Library.read(spark, root),
                                            read_table(spark, root, "issue_requests"))
-    write_request_result(result, base)
+    write_request_result(result, base, returns=False)
     return spark.read.parquet(f"{base}/checkout_outcomes").select("seq", "issued_id", "isbn",
                                                                   "outcome")
 
@@ -44,7 +49,7 @@ def process_returns(spark: SparkSession, root: str, out: str | None = None) -> D
     base = _out(spark, "process_returns", out)
     result = circulation.process_returns(Library.read(spark, root),
                                          read_table(spark, root, "return_requests"))
-    write_request_result(result, base)
+    write_request_result(result, base, issues=False)
     return spark.read.parquet(f"{base}/return_outcomes").select("seq", "return_id", "issued_id",
                                                                 "outcome")
 

@@ -98,3 +98,24 @@ def test_apply_requests_matches_model_on_generated_batches(spark):
         check_against_model(lib, issues, rets, rows_per_bucket=bucket)
 
     check()
+
+
+def test_a_book_lent_and_returned_a_thousand_times(spark):
+    """A chain of dependent requests, with a second return of an old loan now and then."""
+    at = dt.datetime(2025, 1, 2, 9, 0)
+    issues, rets = [], []
+    for i in range(1000):
+        issues.append((10 * i, at, at, f"IQ{i}", "M1", "I1", "E1"))
+        if i % 97 != 50:  # not returned in time, so the next checkout finds it lent
+            rets.append((10 * i + 5, at, at, f"RQ{i}", f"IQ{i}"))
+        if i % 97 == 52:
+            rets.append((10 * i + 6, at, at, f"RX{i}", f"IQ{i - 2}"))
+    result = check_against_model(
+        _small_library(spark), spark.createDataFrame(issues, TABLES["issue_requests"].schema),
+        spark.createDataFrame(rets, TABLES["return_requests"].schema))
+    outcomes = {r.outcome for r in result.outcomes.collect()}
+    assert outcomes == {"issued", "returned", "unavailable", "unknown_loan"}
+    assert result.checkouts.where("seq = 10").first().message == "Book issued: Title One"
+    assert result.checkouts.where("seq = 510").first().message == "Book not available: I1"
+    assert result.return_outcomes.where("seq = 5").first().message == "Return recorded for loan IQ0"
+    assert result.return_outcomes.where("seq = 515").first().message == "Return refused: unknown_loan"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
 from shelfmark.plans import requests
@@ -26,6 +27,7 @@ def test_process_checkouts_and_unmet_demand(spark, data_dir, scratch):
     outcomes, status, issue_rows, _ = _model(spark, root, with_returns=False)
     got = requests.process_checkouts(spark, root, f"{scratch}/c")
     assert {r.seq: r.outcome for r in got.collect()} == outcomes
+    assert set(os.listdir(f"{scratch}/c")) == {"checkout_outcomes", "issued_status", "books"}
     books = spark.read.parquet(f"{scratch}/c/books")
     assert {r.isbn: r.status for r in books.collect()} == status
 
@@ -52,6 +54,7 @@ def test_process_returns_matches_model(spark, data_dir, scratch):
     outcomes, status, _, _ = _model(spark, root, with_issues=False)
     got = requests.process_returns(spark, root, f"{scratch}/r")
     assert {r.seq: r.outcome for r in got.collect()} == outcomes
+    assert set(os.listdir(f"{scratch}/r")) == {"return_outcomes", "return_status", "books"}
     books = spark.read.parquet(f"{scratch}/r/books")
     assert {r.isbn: r.status for r in books.collect()} == status
 
