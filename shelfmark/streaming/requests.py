@@ -6,21 +6,22 @@ handed to ``foreachBatch``, which applies the requests with the batch job in
 batches.
 
 State lives in Parquet tables under ``out``, one partition per *version*:
-stream batch N writes version 2N + 2 and a final flush after batch N writes
-version 2N + 3 (version 0 is the empty start). A version holds only what that
-step added (new loans, new returns, status changes, used request ids, the
-outcomes) plus small snapshots (the held-back requests and the highest seq
-seen per log). A step reads versions below its own and overwrites only its
-own partitions, so a batch that Spark replays after a failure rewrites the
-same rows: no request is lost or applied twice.
+stream batch N writes version 2N + 2 and a flush after batch N writes version
+2N + 3 (version 0 is the empty start). A version holds only what that step
+added (new loans, new returns, status changes, used request ids, the outcomes)
+plus small snapshots (the held-back requests and the highest seq seen per log).
+A marker in ``versions``, written last, makes it count. A step reads batch
+versions below its own and overwrites only its own partitions, so a step that is
+repeated after a failure rewrites the same rows: no request is lost or applied
+twice.
 
 Order across the two logs: each log arrives in seq order, but one may run
 ahead of the other. A step applies only requests up to the smaller of the two
-logs' highest seq seen so far and holds the rest back. Only the caller knows
-when both logs are complete; a run told so (``logs_complete``) ends with a
-flush that applies whatever is still held. A run that stops without it keeps
-the held requests for the next run, so later files of the slower log are
-still applied in seq order.
+logs' highest seq seen so far and holds the rest back. A run told that both
+logs are complete (``logs_complete``) ends with a flush that applies what is
+still held. A flush is provisional: it belongs to the results only until the
+next batch, which ignores it and takes the held requests again. So if more files
+arrive after all, requests still apply in seq order.
 
 Compaction: every ``compact_every`` batch steps, the step first writes a
 snapshot of the accumulated loans, returns, used ids and last statuses
@@ -32,6 +33,8 @@ replay gives the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +111,10 @@ class RequestState:
         return self.spark.read.schema(_with_version(TABLE_SCHEMAS[table])).parquet(self.path(table))
 
     def _versions_before(self, table: str, version: int) -> DataFrame:
-        """Rows of ``table`` below ``version``, with their version: the latest
-        snapshot (rows given the version just below it) plus later versions."""
+        """Rows that batches below ``version`` added to ``table``, with their version:
+        the latest snapshot (rows given the version just below it) plus later batches."""
         snap = self.latest_snapshot_before(version)
-        deltas = self.read(table).where(F.col("version") < version)
+        deltas = self.read(table).where((F.col("version") < version) & (F.col("version") % 2 == 0))
         if snap is None:
             return deltas
         folded = (self.spark.read.schema(TABLE_SCHEMAS[table])
@@ -156,27 +159,46 @@ class RequestState:
                 self.write(name, 0, self.spark.createDataFrame([], schema))
         self.write("versions", 0, self.spark.createDataFrame([("start",)], MARKER_SCHEMA))
 
-    def latest_before(self, version: int) -> int:
-        row = (self.read("versions").where(F.col("version") < version)
-               .agg(F.max("version").alias("v")).collect()[0])
-        return int(row["v"])
-
-    def library(self, version: int) -> Library:
-        """The base tables with every change of versions below ``version`` applied."""
+    def latest_batch(self, version: int | None = None) -> int:
+        """The last finished batch, or the last one below ``version``."""
+        done = self.read("versions").where(F.col("version") % 2 == 0)
+        if version is not None:
+            done = done.where(F.col("version") < version)
+        return int(done.agg(F.max("version").alias("v")).collect()[0]["v"])
+
+    def latest(self) -> int:
+        """The version that results stand at: the last finished batch, or the flush after it."""
+        flush = self.latest_batch() + 1
+        return flush if self.read("versions").where(F.col("version") == flush).count() else flush - 1
+
+    def _results(self, table: str) -> DataFrame:
+        """All rows of ``table`` that count now, with their version."""
+        version = self.latest()
+        rows = self._versions_before(table, version + 1)
+        if version % 2 == 0:
+            return rows
+        return rows.unionByName(self.read(table).where(F.col("version") == version))
+
+    def _library(self, rows: Callable[[str], DataFrame]) -> Library:
+        """The base tables with the changes that ``rows`` gives per state table."""
         base = Library.read(self.spark, self.root)
-        loans = base.loans.unionByName(self.before("new_loans", version))
-        returns = base.returns.unionByName(self.before("new_returns", version))
-        last = (self._versions_before("status_changes", version)
+        loans = base.loans.unionByName(rows("new_loans").drop("version"))
+        returns = base.returns.unionByName(rows("new_returns").drop("version"))
+        last = (rows("status_changes")
                 .groupBy("isbn").agg(F.max_by("status", F.struct("version", "seq")).alias("_s")))
         books = (base.books.join(last, "isbn", "left")
                  .withColumn("status", F.coalesce("_s", "status")).select(*BOOKS.columns))
         return base.replace(loans=loans, returns=returns, books=books)
 
+    def library(self, version: int) -> Library:
+        """The base tables with every change of batches below ``version`` applied."""
+        return self._library(lambda table: self._versions_before(table, version))
+
     def apply(self, version: int, arrived: DataFrame | None, flush: bool,
               rows_per_bucket: int = 1_000_000) -> None:
         """One step: apply what is ready among held-back and newly arrived requests."""
         spark = self.spark
-        prev = self.latest_before(version)
+        prev = self.latest_batch(version)
         held = self.read("pending").where(F.col("version") == prev).drop("version")
         if arrived is not None:
             inbox = f"{self.out}/inbox/version={version}"
@@ -218,16 +240,18 @@ class RequestState:
             [("flush" if flush else "batch",)], MARKER_SCHEMA))
 
     def outcomes(self) -> DataFrame:
-        return self.read("outcomes").drop("version")
+        version = self.latest()
+        batches = (F.col("version") % 2 == 0) & (F.col("version") <= version)
+        return self.read("outcomes").where(batches | (F.col("version") == version)).drop("version")
 
     def current(self) -> Library:
-        return self.library(10 ** 9)
+        """The base tables with every change that counts now applied."""
+        return self._library(self._results)
 
     def write_current(self) -> str:
         """Writes the current loans, returns and books under ``current/version=N``
         (N the latest step) and returns that folder."""
-        version = self.latest_before(10 ** 9)
-        folder = f"{self.out}/current/version={version}"
+        folder = f"{self.out}/current/version={self.latest()}"
         lib = self.current()
         for name, df in (("issued_status", lib.loans), ("return_status", lib.returns),
                          ("books", lib.books)):
@@ -243,8 +267,8 @@ def run_request_stream(spark: SparkSession, issue_source: str, return_source: st
 
     ``issue_source`` / ``return_source`` are paths or globs of the logs' Parquet
     files; ``root`` holds the stored base tables. With ``logs_complete`` the run
-    ends by applying the requests still held back; pass False while more files
-    may arrive. Every ``compact_every`` micro-batches the state is compacted
+    ends by applying the requests still held back, provisionally: should more files
+    arrive, a later run takes them again in order. Every ``compact_every`` micro-batches the state is compacted
     into a snapshot (0 turns compaction off).
     """
     state = RequestState(spark, root, out)
@@ -269,8 +293,8 @@ def run_request_stream(spark: SparkSession, issue_source: str, return_source: st
              .option("checkpointLocation", f"{state.out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    last = state.latest_before(10 ** 9)
-    if logs_complete and last % 2 == 0:
-        state.apply(last + 1, None, flush=True, rows_per_bucket=rows_per_bucket)
+    latest = state.latest()
+    if logs_complete and latest % 2 == 0:
+        state.apply(latest + 1, None, flush=True, rows_per_bucket=rows_per_bucket)
     state.write_current()
     return state

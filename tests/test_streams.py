@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import circulation
 from shelfmark.plans import reference_sql, streams
 from shelfmark.sources.tables import Library, read_table
-from shelfmark.streaming import members, requests
+from shelfmark.streaming import logs, members, requests
 from tests.compare import assert_same_rows
 
 
@@ -47,6 +48,18 @@ def test_stream_volume_and_dedup_match_sql(spark, data_dir, scratch, folder):
                      reference_sql("dedup_request_stream"), root)
 
 
+def test_retries_are_dropped_across_restarts(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    parts = split_log(spark, root, "issue_requests", f"{scratch}/parts", 4)
+    # Made-up retries: the first part's requests arrive once more at the end.
+    late = f"{scratch}/late"
+    spark.read.parquet(parts[0]).withColumn("seq", F.col("seq") + 10 ** 18).coalesce(1).write.parquet(late)
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    logs.run_dedup_stream(spark, _stage(spark, parts, src, 2), out, max_files_per_trigger=1)
+    final = logs.run_dedup_stream(spark, _stage(spark, [*parts, late], src, 5), out, max_files_per_trigger=2)
+    assert_same_rows(final, reference_sql("dedup_request_stream"), root)
+
+
 def test_member_stream_matches_batch_across_restarts(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     # The change log is split into parts and fed in a shuffled order, so late
@@ -90,3 +103,47 @@ def test_request_stream_matches_batch_across_restarts(spark, data_dir, scratch):
     assert sorted(map(tuple, current.books.collect())) == sorted(map(tuple, batch.books.collect()))
     assert current.loans.count() == batch.loans.count()
     assert current.returns.count() == batch.returns.count()
+
+
+def _grow(spark, source, root, name, low, high):
+    """Appends the requests with low < seq <= high to a log under ``root``."""
+    rows = read_table(spark, source, name).where((F.col("seq") > low) & (F.col("seq") <= high))
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+
+@pytest.mark.parametrize("killed", [False, True])
+def test_request_job_continues_when_logs_grow(spark, data_dir, scratch, monkeypatch, killed):
+    """The first run sees the two logs up to different points and flushes too early; it may
+    also die half way through the flush. The next run still ends with the batch result."""
+    source, root, out = f"{data_dir}/sf0.001", f"{scratch}/root", f"{scratch}/out"
+    os.mkdir(root)
+    for name in ("branch", "employees", "members", "books", "issued_status", "return_status"):
+        shutil.copy(f"{source}/{name}.parquet", root)
+    first, last = (read_table(spark, source, "issue_requests").select("seq")
+                   .union(read_table(spark, source, "return_requests").select("seq"))
+                   .agg(F.min("seq"), F.max("seq")).first())
+    third, two_thirds = first + (last - first) // 3, last - (last - first) // 3
+    _grow(spark, source, root, "issue_requests", first - 1, two_thirds)
+    _grow(spark, source, root, "return_requests", first - 1, third)
+
+    write = requests.RequestState.write
+
+    def dying_write(self, table, version, df):
+        if table == "status_changes" and version % 2 == 1:
+            raise RuntimeError("made-up loss of the job")
+        write(self, table, version, df)
+
+    if killed:
+        with monkeypatch.context() as patch:
+            patch.setattr(requests.RequestState, "write", dying_write)
+            with pytest.raises(RuntimeError, match="made-up"):
+                streams.stream_requests(spark, root, out)
+    else:
+        assert streams.stream_requests(spark, root, out).count() > 0
+
+    _grow(spark, source, root, "issue_requests", two_thirds, last)
+    _grow(spark, source, root, "return_requests", third, last)
+    got = sorted(map(tuple, streams.stream_requests(spark, root, out).collect()))
+    batch = circulation.apply_requests(Library.read(spark, source), read_table(spark, source, "issue_requests"),
+                                       read_table(spark, source, "return_requests"))
+    assert got == sorted(map(tuple, batch.outcomes.collect()))
