@@ -294,12 +294,10 @@ def damaged_book_borrowers(lib: Library, more_than: int = 2) -> DataFrame:
     damaged = (lib.books.where(norm_status("status") == F.lit("damaged"))
                .select(F.col("isbn").alias("issued_book_isbn"), "book_title"))
     people = lib.members.select(F.col("member_id").alias("issued_member_id"), "member_name")
-    per_book = (lib.loans.groupBy("issued_member_id", "issued_book_isbn")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_title = (per_book.join(damaged, "issued_book_isbn", "inner")
-                 .join(people, "issued_member_id", "inner")
-                 .groupBy("issued_member_id", "member_name", "book_title")
-                 .agg(F.sum("n").alias("times_issued")))
+    per_title = (lib.loans.join(damaged, "issued_book_isbn", "inner")
+                 .groupBy("issued_member_id", "book_title")
+                 .agg(F.count(F.lit(1)).alias("times_issued"))
+                 .join(people, "issued_member_id", "inner"))
     totals = (per_title.groupBy("issued_member_id")
               .agg(F.sum("times_issued").alias("member_total"))
               .where(F.col("member_total") > F.lit(more_than)))
@@ -376,12 +374,12 @@ def overdue_notices(lib: Library, as_of: dt.date | str | None = DEFAULT_AS_OF,
                     grace_days: int = 30, rate: Decimal = DEFAULT_RATE) -> DataFrame:
     """One notice per unreturned loan past the grace period, with address and fine so far."""
     day = as_date(as_of)
-    loans = (lib.loans.where(F.col("issued_date").isNotNull())
+    loans = (lib.loans.where(F.col("issued_date") < F.lit(day - dt.timedelta(days=grace_days)))
              .select("issued_member_id", "issued_id", "issued_date", "issued_book_isbn")
              .dropDuplicates())
     age = F.datediff(F.lit(day), F.col("issued_date"))
     late = (with_unreturned_flag(loans, lib.returns)
-            .where(F.col("is_unreturned") & (age > F.lit(grace_days)))
+            .where("is_unreturned")
             .withColumn("days_overdue", (age - F.lit(grace_days)).cast("int")))
     people = lib.members.select(F.col("member_id").alias("issued_member_id"), "member_name",
                                 "member_address")
@@ -409,7 +407,9 @@ def overdue_reminders(lib: Library, as_of: dt.date | str | None = DEFAULT_AS_OF,
     """
     day = as_date(as_of)
     start = as_date(since) if since is not None else day - dt.timedelta(days=7)
-    loans = (lib.loans.where(F.col("issued_date").isNotNull())
+    days = [grace_days + n for _, n in REMINDER_STAGES]
+    loans = (lib.loans.where((F.col("issued_date") > F.lit(start - dt.timedelta(days=max(days))))
+                             & (F.col("issued_date") <= F.lit(day - dt.timedelta(days=min(days)))))
              .select("issued_member_id", "issued_id", "issued_date", "issued_book_isbn")
              .dropDuplicates())
     open_loans = with_unreturned_flag(loans, lib.returns).where("is_unreturned")
