@@ -161,12 +161,16 @@ def status_conflicts(lib: Library) -> DataFrame:
 
 # ---- approximate answers -------------------------------------------------
 
-def approx_distinct_borrowers(lib: Library, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct borrowers per ISBN (relative std. dev. rsd)."""
+def approx_distinct_borrowers(lib: Library, lg_buckets: int = 12) -> DataFrame:
+    """Estimated distinct borrowers per ISBN, from HyperLogLog sketches.
+
+    A sketch holds few borrowers almost exactly in a few bytes, as most books need,
+    and grows to at most 2**lg_buckets buckets (relative std. dev. about 1.6% at 12).
+    """
+    sketch = F.hll_sketch_agg("issued_member_id", lg_buckets)
     return (lib.loans.where(F.col("issued_book_isbn").isNotNull())
             .groupBy(F.col("issued_book_isbn").alias("isbn"))
-            .agg(F.approx_count_distinct("issued_member_id", rsd).cast("double")
-                 .alias("borrowers_est")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("borrowers_est")))
 
 
 def approx_monthly_active_members(lib: Library, rsd: float = 0.01) -> DataFrame:

@@ -277,9 +277,9 @@ def status_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.status_conflicts(_lib(spark, root))
 
 
-def approx_distinct_borrowers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct borrowers per book (HyperLogLog++)."""
-    return analytics.approx_distinct_borrowers(_lib(spark, root), rsd=rsd)
+def approx_distinct_borrowers(spark: SparkSession, root: str, lg_buckets: int = 12) -> DataFrame:
+    """Estimated distinct borrowers per book (HyperLogLog sketches)."""
+    return analytics.approx_distinct_borrowers(_lib(spark, root), lg_buckets)
 
 
 def approx_monthly_active_members(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
