@@ -205,7 +205,8 @@ def decode(encoded: DataFrame, model_file: str, out_col: str = "decoded") -> Dat
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _vocabulary(model_file).library
         for batch in _slices(batches):
-            texts = [None if i is None else library.decode(i) for i in batch.column("token_ids").to_pylist()]
+            texts = [library.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
+                     for ids in batch.column("token_ids")]
             yield batch.append_column(out_col, pa.array(texts, pa.string()))
 
     encoded = encoded.drop(out_col)
