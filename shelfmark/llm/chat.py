@@ -14,6 +14,8 @@ text in a row, which takes n * n / 2 turns for such a conversation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,16 +56,25 @@ def format_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         F.when(trained, F.length("text")).alias("loss_chars"))
 
 
+def _written(formatted: DataFrame) -> DataFrame:
+    """The rows of write_out, and each turn after a conversation's last reply with its markup as ``context`` and
+    no target. ``newest`` marks these turns and the last reply, which together hold every turn once."""
+    conversation = Window.partitionBy("conv_id")
+    before = conversation.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    example = F.col("loss_from").isNotNull()
+    context = F.concat(F.array_join(F.collect_list("markup").over(before), ""),
+                       F.substring("markup", F.lit(1), F.col("loss_from") - 1))
+    last_reply = F.coalesce(F.max(F.when(example, F.col("position"))).over(conversation), F.lit(0))
+    return (formatted.withColumn("context", context).withColumn("newest", F.col("position") >= last_reply)
+            .where(example | F.col("newest"))
+            .select("conv_id", "position", F.when(example, F.col("context")).otherwise(F.col("markup")).alias("context"),
+                    F.substring("markup", F.col("loss_from"), F.col("loss_chars")).alias("target"),
+                    F.when(example, END).otherwise("").alias("ending"), "newest"))
+
+
 def write_out(formatted: DataFrame) -> DataFrame:
     """(conv_id, position, context, target, ending): every example's text in three parts, the target trainable."""
-    before = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    head = F.substring("markup", F.lit(1), F.col("loss_from") - 1)
-    return (formatted.withColumn("context", F.concat(F.array_join(F.collect_list("markup").over(before), ""),
-                                                     F.coalesce(head, F.lit(""))))
-            .where("loss_from IS NOT NULL")
-            .select("conv_id", "position", "context",
-                    F.substring("markup", F.col("loss_from"), F.col("loss_chars")).alias("target"),
-                    F.lit(END).alias("ending")))
+    return _written(formatted).where("target IS NOT NULL").drop("newest")
 
 
 def read_turn(markup: Column) -> Column:
@@ -74,22 +85,23 @@ def read_turn(markup: Column) -> Column:
         inner, F.length(role) + len(SEPARATOR) + 1, F.length(inner))).alias("text"))
 
 
-def trainable_text(markup: Column, loss_from: Column, loss_chars: Column) -> Column:
-    """The text under a turn's loss mask, as it was before formatting; NULL if nothing is trainable."""
-    return unescape(F.substring(markup, loss_from, loss_chars))
-
-
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What the formatted turns of each conversation hold, read back from their markup."""
-    read = format_turns(turns).select("conv_id", "position", F.length("markup").alias("chars"),
-                                      read_turn(F.col("markup")).alias("turn"),
-                                      trainable_text(F.col("markup"), F.col("loss_from"), F.col("loss_chars")).alias("loss"))
-    whole = read.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
-        F.array_sort(F.collect_list(F.struct("position", "turn", "loss"))).alias("t"))
-    said = F.array_join(F.transform("t", lambda t: F.concat(t["turn"]["role"], F.lit("\n"), t["turn"]["text"],
-                                                            F.lit("\n"))), "")
-    loss = F.array_join(F.transform("t", lambda t: F.coalesce(t["loss"], F.lit(""))), "")
-    return whole.select("conv_id", "n_turns", F.sha2(said, 256).alias("turns_sha256"),
-                        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+    """What the written-out examples of each conversation hold, read back from their text.
+
+    ``formatted_chars`` counts every example with its whole context, and the
+    turns after the last reply once.
+    """
+    text = F.concat("context", F.coalesce("target", F.lit("")), "ending")
+    read = _written(format_turns(turns)).select("conv_id", "position", F.length(text).cast("long").alias("chars"),
+                                                F.when(F.col("newest"), text).otherwise("").alias("text"),
+                                                F.coalesce(unescape(F.col("target")), F.lit("")).alias("loss"))
+    whole = read.groupBy("conv_id").agg(F.sum("chars").alias("formatted_chars"), F.array_sort(F.collect_list(
+        F.struct("position", "text", "loss"))).alias("t"))
+    # No role or text contains END, so it splits the text into its turns; nothing follows the last one.
+    markups = F.array_remove(F.split(F.array_join("t.text", ""), re.escape(END)), "")
+    parts = whole.select("conv_id", "formatted_chars", F.array_join("t.loss", "").alias("loss"),
+                         F.transform(markups, lambda m: read_turn(F.concat(m, F.lit(END)))).alias("turns"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return parts.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                         "formatted_chars")

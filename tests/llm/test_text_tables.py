@@ -119,3 +119,12 @@ def test_formatted_turns_read_back_exactly(spark):
         assert got[conv].n_turns == len(turns)
         assert got[conv].turns_sha256 == sha("".join(f"{role}\n{text}\n" for _, role, text in turns))
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(loss), sha(loss))
+
+
+def test_formatted_length_counts_the_context_of_every_reply(spark):
+    # Invented chat turns; the last one has no reply.
+    turns = [(1, i, "assistant" if i % 2 else "user", "x" * i) for i in range(7)] + [(2, 0, "user", "alone")]
+    got = {r.conv_id: r.formatted_chars for r in conversation_digests(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    size = [len(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>") for _, _, role, text in turns]
+    assert got == {1: sum(size[:2]) + sum(size[:4]) + sum(size[:6]) + size[6], 2: size[7]}
