@@ -29,9 +29,15 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their text is never shown as text of the page.
-UNSEEN = frozenset("head title script style noscript template svg iframe object select option button textarea "
+UNSEEN = frozenset("title script style noscript template svg iframe object select option button textarea "
                    "canvas audio video math".split())
 INLINE_UNSEEN = frozenset("svg object select button textarea canvas math".split())
+# Without an end tag, all that follows these is code.
+CODE = frozenset(("script", "style"))
+# An option may leave out its end tag before these.
+OPTION_END = re.compile(r"</option\s*>|(?=<(?:option|optgroup|hr)[\s/>]|</(?:optgroup|select|datalist)\s*>)", re.I)
+# A slash that ends a start tag, unless it belongs to a value without quotes.
+VALUE_SLASH = re.compile(r"""=\s*[^\s"'=]*/\Z""")
 # Opening one of these ends an open element of the listed kinds.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -51,6 +57,7 @@ class PageTree:
         self.nodes, self.open, self.links = [Node("#page", {}, -1)], [0], 0
         self.runs: list[tuple[int, list[str]]] = []
         self.fresh = True
+        self.endless: set[str] = set()  # unseen elements with no end tag in the rest of the page
         at = 0
         while tag := TAG.search(html, at):
             self._text(html[at:tag.start()])
@@ -58,19 +65,34 @@ class PageTree:
             at = tag.end()
             if name:
                 name = name.lower()
-                if closing:
+                if name == "head":  # it may lack its end tag, and all it can hold is unseen by itself
+                    self.fresh = True
+                elif closing:
                     self._close(name)
                 elif name in UNSEEN:
-                    at = self._after(html, name, at)
+                    at = self._after(html, name, attributes, at)
                 else:
                     self._open(name, attributes)
         self._text(html[at:])
 
-    def _after(self, html: str, name: str, at: int) -> int:
-        """The place after an unseen element that opens before ``at``."""
+    def _after(self, html: str, name: str, attributes: str, at: int) -> int:
+        """The place after an unseen element whose start tag ends at ``at``.
+
+        Only the start tag is left out if the element has no end tag, or is
+        written as an empty one and the next end tag belongs to a later element.
+        """
         self.fresh = self.fresh or name not in INLINE_UNSEEN
-        end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at)
-        return end.end() if end else len(html)
+        empty = attributes.endswith("/") and not VALUE_SLASH.search(attributes)
+        if empty:
+            following = re.compile(f"<(/?){name}[\\s/>]", re.I).search(html, at)
+            if name in ("svg", "math") or not following or not following[1]:
+                return at
+        if name not in self.endless:
+            end = (OPTION_END if name == "option" else re.compile(f"</{name}\\s*>", re.I)).search(html, at)
+            if end:
+                return end.end()
+            self.endless.add(name)
+        return len(html) if name in CODE else at
 
     def _open(self, name: str, attributes: str) -> None:
         if name in INLINE:

@@ -37,6 +37,23 @@ def test_odd_pages(spark, weights):
     assert extract_text(got.limit(0), weights=weights).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta name=a><body><article><p>One</p><p>Two</p></article>",
+    "<article><p>One</p><svg width='1'/><p>Two</p><svg><text>no</text></svg></article>",
+    "<article><p>One</p><iframe src='a'/><p>Two</p><iframe src='b'>no</iframe></article>",
+    "<article><p>One</p><iframe src=a/>no</iframe><p>Two</p></article>",
+    "<article><p>One</p><iframe src='a'><p>Two</p></article>",
+    "<article><p>One</p><script src='a'/><p>Two</p><script>let no = 1",
+    "<article><p>One</p><datalist><option>no<option>no</datalist><p>Two</p><select><option>no</option></select></article>",
+])
+def test_elements_without_an_end_tag_hide_no_text(weights, page):
+    assert main_text(page, weights) == "One\nTwo"
+
+
+def test_many_elements_without_an_end_tag_take_one_search(weights):
+    assert main_text("<article>" + "<iframe><p>x</p>" * 20_000, weights) == "\n".join("x" * 20_000)
+
+
 def records():
     # Invented payloads.
     return [write_record(str(i), f"http://a.example/{i}", f"<p>page {i}</p>".encode() * 50, None, "2024-01-01T00:00:00Z")
