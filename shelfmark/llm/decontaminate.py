@@ -9,7 +9,7 @@ extended: the spans around it are compared word for word with the benchmark's.
 All work on documents is built-in array functions in one scan, and only the
 matching spans leave it. A scan looks for at most ``windows_per_scan`` benchmark
 windows, which bounds the hash set and the broadcast table a task holds; a
-larger benchmark takes several scans.
+larger benchmark takes several scans, which read numbered rows written before.
 """
 
 from __future__ import annotations
@@ -116,8 +116,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     windows = materialize(benchmark_windows(benchmark, item_col, item_text_col, span), "windows")
     scans = max(1, -(-windows.count() // windows_per_scan))
     lengths = sorted(r.span for r in windows.select("span").distinct().collect())  # at most ``span`` values
-    rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                        word_list(F.col(text_col)).alias("w"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                           F.col(text_col).alias("text"))
+    if scans > 1:  # numbers made anew in each scan could go to other rows
+        numbered = materialize(numbered, "numbered")
+    rows = (numbered.select("row", "doc_id", word_list(F.col("text")).alias("w"))
             .withColumn("hashes", F.transform("w", lambda x: F.xxhash64(x)))
             .withColumn("spans", F.array().cast("array<struct<start:int,span:int,words:string>>")))
     matches = None

@@ -53,6 +53,17 @@ def test_benchmark_hits_match_every_window(spark, windows_per_scan):
     assert got == sorted(plain_hits(docs, items))
 
 
+def test_several_scans_agree_on_rows_that_come_in_another_order_each_time(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(batch.num_rows), batch.num_rows))
+
+    items = [(i, f"first{i} second{i} third{i}") for i in range(60)]
+    docs = spark.createDataFrame(items, "doc_id long, text string").coalesce(1).mapInArrow(shuffled, "doc_id long, text string")
+    got = find_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"), windows_per_scan=20)
+    assert sorted((r.doc_id, r["items"]) for r in got.collect()) == [(i, [str(i)]) for i, _ in items]
+
+
 def test_benchmark_or_documents_may_be_empty(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")
