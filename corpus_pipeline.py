@@ -33,9 +33,20 @@ def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """Of each group of near-duplicates, the row with the smallest id.
+
+    Exactly one row stays, also where rows share an id or have none; one without
+    an id stays only if the whole group has none.
+    """
+    key = "row_key".ljust(max(map(len, docs.columns)) + 1, "_")  # longer than every other name
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = materialize(simhash.near_duplicates(rows, id_col=key, shingle_words=4, max_bits=4)
+                         .select(F.col("doc_id").alias(key), "component_id")
+                         .join(rows.select(key, "doc_id"), key), "groups")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first"))
+    dropped = groups.join(first.select(f"first.{key}"), key, "left_anti")
+    return _without(rows, dropped, key).drop(key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -49,9 +60,9 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return pieces.encode(docs, jobs.default_model_file())
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, written first so that a short list is joined without moving texts."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(
+def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` but for the keys in ``dropped``, written first so that a short list is joined without moving texts."""
+    return docs.join(materialize(dropped.select(key), "dropped"), key, "left_anti").select(
         *[f"`{name}`" for name in docs.columns])
 
 

@@ -24,3 +24,11 @@ def test_each_stage_drops_only_what_it_should(spark, data_dir):
         assert stage(spark, docs.limit(0), root).count() == 0
         docs = kept
     assert docs.where("text IS NOT NULL AND text != '' AND size(token_ids) = 0").count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, data_dir):
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (None, "c"), (7, "c"), (1, "d")]
+    docs = spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir)
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", 1), ("b", None), ("c", 7), ("d", 1)]
