@@ -81,15 +81,18 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def _compare_tiles(threshold: float):
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = (k.as_py() for k in key)
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        tile = table["tile"].to_numpy()
+        first, second = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        if not len(first) or not len(second):  # links inside a tile count where it meets itself
+            return pa.table({name: pa.array([], pa.int64()) for name in ("id", "links", "root")})
         values = table["vector"].combine_chunks()
         unit = unit_vectors(values.flatten().to_numpy().reshape(len(ids), -1).astype(np.float64))
-        tile = table["tile"].to_numpy()
-        first, second = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
         i, j = links_between(unit[first], unit[second], threshold)
         i, j = first[i], second[j]
-        if tile.min() == tile.max():
+        if low == high:
             i, j = i[i < j], j[i < j]
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         order = np.argsort(ids, kind="stable")

@@ -110,5 +110,11 @@ def test_vector_links_match_all_pairs(spark, tile_rows):
     assert 20 < len(linked)
 
 
+def test_links_of_rare_lengths_count_once_among_many_tiles(spark):
+    rows = [(100 * n + i, [1.0 + i / 100] + [1.0] * n) for n in range(1, 13) for i in range(2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert [r.n_links for r in near_duplicate_vectors(table, tile_rows=6).collect()] == [1] * len(rows)
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
