@@ -99,15 +99,14 @@ def _label_counts(labelled: DataFrame, found: Callable[[str | None], Iterable[st
             .where(F.greatest("toxic", "clean") >= least))
 
 
-def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_odds: float = 1.5,
-                  max_terms: int = 5_000) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_odds: float = 1.5) -> Lexicon:
     """A lexicon from (text, toxic), toxic being 0 or 1.
 
     ``labelled`` is a bounded sample: the driver gets three numbers for each of
-    its rows. A term enters if its log-odds less two standard errors exceed
-    ``least_odds``, unless a surer term covers it or is covered by it.
-    ``max_terms`` bounds the automaton that every task holds. Without toxic or
-    without clean rows the lexicon is empty.
+    its rows, and its words bound the automaton that every task holds. A term
+    enters if its log-odds less two standard errors exceed ``least_odds``, unless
+    a surer term covers it or is covered by it. Without toxic or without clean
+    rows the lexicon is empty.
     """
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -117,11 +116,14 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_odds: flo
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     sure = (_label_counts(labelled, beginnings, least_documents)
             .select("term", F.log(ratio).alias("weight"), (F.log(ratio) - 2 * error).alias("sure"))
-            .where(F.col("sure") >= least_odds).orderBy(F.desc("sure"), F.desc(F.length("term")), "term").limit(max_terms))
+            .where(F.col("sure") >= least_odds).orderBy(F.desc("sure"), F.desc(F.length("term")), "term"))
     lexicon = Lexicon()
+    begun: set[str] = set()  # every beginning of the terms so far
     for row in sure.collect():
-        if not any(row.term.startswith(t) or t.startswith(row.term) for t in lexicon.weights):
+        starts = {row.term[:n] for n in range(1, len(row.term) + 1)}
+        if row.term not in begun and lexicon.weights.keys().isdisjoint(starts):
             lexicon.weights[row.term] = row.weight
+            begun |= starts
     terms = lexicon.automaton()
 
     def phrases(text: str | None) -> set[str]:
@@ -136,7 +138,7 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 5, least_odds: flo
         return around
 
     used_cleanly = _label_counts(labelled, phrases, least_documents).where("toxic = 0").orderBy(F.desc("clean"), "term")
-    lexicon.exceptions = [r.term for r in used_cleanly.limit(max_terms).collect()]
+    lexicon.exceptions = [r.term for r in used_cleanly.collect()]
     lexicon.curve = _fit_curve(labelled, lexicon)
     return lexicon
 

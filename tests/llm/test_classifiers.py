@@ -46,6 +46,14 @@ def test_lexicon_finds_held_out_insults_and_spares_exceptions(spark):
     assert " dimwit lamp " in lexicon.exceptions
 
 
+def test_a_varied_vocabulary_loses_no_words(spark):
+    # Invented words: 600 in every toxic text, each with ten beginnings, and a less sure one in half of them.
+    varied = " ".join(f"{a}{b}{c}qqqqqqqqq" for a in "bcdfghjkmn" for b in "aeiouy" for c in "bcdfghjkmn")
+    rows = [(f"{varied} zzzqqqqqqqqq" if i % 2 else varied, 1) for i in range(24)] + [("quiet boats", 0)] * 400
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(lexicon.weights) == 601 and " zzzqqqqqqqqq" in lexicon.weights
+
+
 def test_no_labels_give_an_empty_lexicon(spark):
     none = learn_lexicon(spark.createDataFrame([("a text", 0)], "text string, toxic int"))
     assert none.weights == {} and evidence("any text", none.automaton()) == (0.0, 0.0)
