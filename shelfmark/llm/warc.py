@@ -1,11 +1,12 @@
 """WARC archives: write pages as records, and read archives back even where they are damaged.
 
-Every record is a gzip member of its own. The reader checks each record (the
+Every record is written as a gzip member of its own; members with many records
+are read as well. The reader checks each record (the
 gzip checksum, the header, the declared length and the payload digest). After a
 failed check it searches for the next gzip member that opens with a WARC version
 line, or the next version line in an uncompressed archive, goes on from there,
 and reports the bytes it skipped. Files are read through a window that holds one
-record at a time. Any file system that Arrow opens by URI will do.
+member, or one uncompressed record, at a time. Any file system that Arrow opens by URI will do.
 """
 
 from __future__ import annotations
@@ -97,6 +98,22 @@ def _member(source, start: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(unpacker.unused_data)
 
 
+def _split(data: bytes) -> Iterator[dict]:
+    """The records in a gzip member's content; a row with ``problem`` for every part that holds none."""
+    at = 0
+    while at < len(data):
+        end = data.find(b"\r\n\r\n", at)
+        length = _fields(data[at:max(at, end)]).get("content-length", "")
+        stop = end + 4 + int(length) + 4 if end >= 0 and length.isdecimal() else len(data)
+        try:
+            row = _record(data[at:stop]) | {"problem": None}
+        except ValueError as error:
+            following = data.find(VERSION_LINE, at + 1)
+            stop, row = following if following >= 0 else len(data), {"problem": str(error)}
+        yield row
+        at = stop
+
+
 def _plain(source, start: int) -> tuple[bytes, int]:
     """The uncompressed record at ``start`` and where it ends."""
     head, found, _ = source.read_at(HEADER_BYTES, start).partition(b"\r\n\r\n")
@@ -134,11 +151,16 @@ def salvage(source) -> Iterator[dict]:
     at, size = 0, source.size()
     while at < size:
         try:
-            data, stop = (_member if source.read_at(3, at) == GZIP_MAGIC else _plain)(source, at)
-            row = _record(data) | {"problem": None}
+            if source.read_at(3, at) == GZIP_MAGIC:
+                data, stop = _member(source, at)
+                rows = _split(data)
+            else:
+                data, stop = _plain(source, at)
+                rows = [_record(data) | {"problem": None}]
         except ValueError as error:
-            stop, row = _next_start(source, at + 1), {"problem": str(error)}
-        yield row | {"start": at, "stop": stop}
+            stop, rows = _next_start(source, at + 1), [{"problem": str(error)}]
+        for row in rows:
+            yield row | {"start": at, "stop": stop}
         at = stop
 
 

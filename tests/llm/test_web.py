@@ -84,6 +84,15 @@ def test_uncompressed_archives_are_salvaged_too():
     assert ids == list("01245") and gaps[0][0] == sum(map(len, parts[:3]))
 
 
+def test_archives_compressed_as_a_whole_keep_their_records():
+    parts = [gzip.decompress(p) for p in records()]
+    whole = gzip.compress(b"".join(parts))
+    assert read(whole) == (list("012345"), [])
+    parts[3] = parts[3].replace(b"page 3", b"page X", 1)  # deliberately corrupted: the digest no longer fits
+    ids, gaps = read(gzip.compress(b"".join(parts)) + whole)
+    assert ids == [*"01245", *"012345"] and len(gaps) == 1
+
+
 def test_pages_survive_archives_and_copies_become_revisits(spark):
     long = "é" * 60
     pages = [(5, "u", long, 1), (3, None, long, 1), (9, "a b\r\nX: y", long, 1), (4, "u", "short", 1), (6, "u", "short", 1),
