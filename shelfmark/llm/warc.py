@@ -116,7 +116,15 @@ def _split(data: bytes) -> Iterator[dict]:
 
 def _plain(source, start: int) -> tuple[bytes, int]:
     """The uncompressed record at ``start`` and where it ends."""
-    head, found, _ = source.read_at(HEADER_BYTES, start).partition(b"\r\n\r\n")
+    read = bytearray(source.read_at(HEADER_BYTES, start))
+    seen = 0
+    while read.startswith(VERSION_LINE) and read.find(b"\r\n\r\n", seen) < 0:
+        seen = len(read) - 3
+        more = source.read_at(HEADER_BYTES, start + len(read))
+        if not more:
+            break
+        read += more
+    head, found, _ = bytes(read).partition(b"\r\n\r\n")
     length = _fields(head).get("content-length", "")
     if not head.startswith(VERSION_LINE) or not found or not length.isdigit():
         raise ValueError("bad record header")

@@ -93,6 +93,11 @@ def test_archives_compressed_as_a_whole_keep_their_records():
     assert ids == [*"01245", *"012345"] and len(gaps) == 1
 
 
+def test_headers_may_be_long():
+    long = gzip.decompress(write_record("7", "http://a.example/" + "x" * 200_000, b"page", None, "2024-01-01T00:00:00Z"))
+    assert read(long + gzip.decompress(records()[0])) == (["7", "0"], [])
+
+
 def test_pages_survive_archives_and_copies_become_revisits(spark):
     long = "é" * 60
     pages = [(5, "u", long, 1), (3, None, long, 1), (9, "a b\r\nX: y", long, 1), (4, "u", "short", 1), (6, "u", "short", 1),
