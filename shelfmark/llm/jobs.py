@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import (decontaminate, html_text, near_vectors, pieces, quality, sharding, simhash, storage,
-                           toxicity, warc)
+                           token_counts, toxicity, warc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -114,3 +114,12 @@ def document_tokens(spark: SparkSession, root: str, model_file: str | None = Non
 def default_model_file() -> str:
     """The byte-pair SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_token_counts(spark: SparkSession, root: str, limit: int = 512, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file)
+    n_tokens = token_counts.total_tokens(F.col("prefix_tokens")).cast("long")
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
