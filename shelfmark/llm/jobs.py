@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import (decontaminate, html_text, near_vectors, pieces, quality, sharding, simhash, storage,
-                           token_counts, toxicity, warc)
+                           token_counts, toxicity, warc, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -123,3 +123,11 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 512, toke
     n_tokens = token_counts.total_tokens(F.col("prefix_tokens")).cast("long")
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 16 whitened coordinates of every embedding, one row each."""
+    whitened = whitening.whiten(_table(spark, root, "embeddings"))
+    return whitened.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")
