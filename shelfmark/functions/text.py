@@ -20,6 +20,11 @@ def is_available(col: Column | str = "status") -> Column:
     return F.coalesce(norm_status(col) == F.lit(AVAILABLE), F.lit(False))
 
 
+def is_usable(col: Column | str = "status") -> Column:
+    """False for copies that are damaged or lost (any case, trailing spaces allowed); NULL is usable."""
+    return ~F.coalesce(norm_status(col).isin("damaged", "lost"), F.lit(False))
+
+
 def too_long(col: Column | str, width: int) -> Column:
     """Text longer than its declared width, counting characters after trailing spaces go."""
     c = F.col(col) if isinstance(col, str) else col

@@ -9,14 +9,16 @@ lost executor recomputes from the written files rather than from the start.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import changes, integrity
+from shelfmark.operators import changes, history, integrity
 from shelfmark.session import work_dir
 from shelfmark.sources.schemas import LOAD_ORDER, TABLES
 from shelfmark.sources.sinks import write_table
-from shelfmark.sources.tables import Library, read_table
+from shelfmark.sources.tables import Library, read_table, table_path
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
@@ -150,3 +152,33 @@ def sync_book_status(spark: SparkSession, root: str, out: str | None = None) ->
     lib = Library.read(spark, root)
     write_table(changes.sync_book_status(lib), f"{base}/books")
     return _read_back(spark, f"{base}/books", lib.books)
+
+
+def member_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every past and present version of each member's record."""
+    base = _out(spark, "member_versions", out)
+    versions = history.member_versions(*[read_table(spark, root, name) for name in ("members", "member_changes", "issued_status")])
+    write_table(versions, f"{base}/member_versions")
+    return _read_back(spark, f"{base}/member_versions", versions)
+
+
+def archive_closed_loans(spark: SparkSession, root: str, out: str | None = None,
+                         before: dt.date | str = history.ARCHIVE_BEFORE) -> DataFrame:
+    """Moves loans that were over before a date, with their returns, to an archive by year.
+
+    Writes ``out/archive/<table>`` partitioned by archive_year and ``out/live/<table>``,
+    which keep the layout of the tables under ``root``. Returns per year: loan_rows, return_rows.
+    """
+    base = _out(spark, "archive_closed_loans", out)
+    tables = {name: read_table(spark, root, name) for name in ("issued_status", "return_status")}
+    closed = history.closed_loans(tables["issued_status"], tables["return_status"], before)
+    write_table(closed.ids, f"{base}/closed_ids")
+    closed = history.ClosedLoans(_read_back(spark, f"{base}/closed_ids", closed.ids))
+    moved = []
+    for name, column in (("issued_status", "loan_rows"), ("return_status", "return_rows")):
+        closed.archived(tables[name]).write.mode("errorifexists").partitionBy("archive_year").parquet(f"{base}/archive/{name}")
+        write_table(closed.live(tables[name]), table_path(f"{base}/live", name))
+        years = (spark.read.schema("issued_id string, archive_year int").parquet(f"{base}/archive/{name}")
+                 .groupBy("archive_year").agg(F.count(F.lit(1)).alias(column)))
+        moved.append(years)
+    return moved[0].join(moved[1], "archive_year").select("archive_year", "loan_rows", "return_rows")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.dates import DEFAULT_AS_OF
 from shelfmark.functions.money import DEFAULT_RATE
-from shelfmark.operators import analytics, cooccurrence, hierarchy, reports
+from shelfmark.operators import accounts, analytics, cooccurrence, demand, hierarchy, reports
 from shelfmark.session import work_dir
 from shelfmark.sources.sinks import materialize
 from shelfmark.sources.tables import Library, read_table
@@ -320,3 +320,23 @@ def overdue_reminders(spark: SparkSession, root: str, as_of: dt.date | str | Non
     """Reminders due in the week before the report date, one per unreturned loan."""
     return reports.overdue_reminders(_lib(spark, root),
                                      as_of=as_of, since=since, grace_days=grace_days)
+
+
+def stock_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Books of which more were out at the same time than there are usable copies."""
+    lib = _lib(spark, root)
+    return demand.stock_shortfall(lib.loans, lib.returns, read_table(spark, root, "copies"))
+
+
+def member_balances(spark: SparkSession, root: str, as_of: dt.date | str | None = DEFAULT_AS_OF, grace_days: int = 30,
+                    rate: Decimal = DEFAULT_RATE) -> DataFrame:
+    """What each member owes: fines for late loans, returned or not, less the payments made."""
+    lib = _lib(spark, root)
+    return accounts.member_balances(lib.loans, lib.returns, read_table(spark, root, "fine_payments"), as_of, grace_days, rate)
+
+
+def settle_fines(spark: SparkSession, root: str, as_of: dt.date | str | None = DEFAULT_AS_OF, grace_days: int = 30,
+                 rate: Decimal = DEFAULT_RATE) -> DataFrame:
+    """Each late loan's fine and how much of it the member's payments cover, oldest loan first."""
+    lib = _lib(spark, root)
+    return accounts.settle_fines(lib.loans, lib.returns, read_table(spark, root, "fine_payments"), as_of, grace_days, rate)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import circulation
+from shelfmark.operators import circulation, demand
 from shelfmark.session import work_dir
 from shelfmark.sources.sinks import write_table
 from shelfmark.sources.tables import Library, read_table
@@ -87,3 +87,21 @@ def request_outcome_daily(spark: SparkSession, root: str, out: str | None = None
         checkouts=spark.read.parquet(f"{base}/checkout_outcomes"),
         return_outcomes=spark.read.parquet(f"{base}/return_outcomes"))
     return circulation.outcome_daily(written)
+
+
+def waiting_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Members still waiting for a book they were refused, in order, after applying both logs."""
+    base = _out(spark, "waiting_list", out)
+    result = circulation.apply_requests(Library.read(spark, root), read_table(spark, root, "issue_requests"),
+                                        read_table(spark, root, "return_requests"))
+    write_table(result.checkouts, f"{base}/checkout_outcomes")
+    return demand.waiting_list(spark.read.parquet(f"{base}/checkout_outcomes"))
+
+
+def branch_transfer_suggestions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Books refused at one branch of which another branch has a free copy."""
+    base = _out(spark, "branch_transfer_suggestions", out)
+    lib, requests = Library.read(spark, root), read_table(spark, root, "issue_requests")
+    write_table(circulation.process_checkouts(lib, requests).checkouts, f"{base}/checkout_outcomes")
+    return demand.branch_transfer_suggestions(spark.read.parquet(f"{base}/checkout_outcomes"), requests, lib.employees,
+                                              lib.branch, read_table(spark, root, "copies"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import (BooleanType, DataType, DateType, DoubleType, IntegerType,
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
 
@@ -84,9 +84,17 @@ BOOK_FEED = TableSpec("book_feed", StructType([
     _col("line_no", LongType()), _text("isbn"), _text("book_title"), _text("category"),
     _text("rental_price"), _text("status"), _text("author"), _text("publisher")]))
 
+# Physical copies of the books, and payments towards fines.
+COPIES = TableSpec("copies", StructType([
+    _col("copy_id", LongType()), _text("isbn"), _text("branch_id"), _text("status")]))
+FINE_PAYMENTS = TableSpec("fine_payments", StructType([
+    _col("payment_id", LongType()), _text("member_id"), _col("paid_at", TimestampNTZType()),
+    _col("amount", DecimalType(10, 2))]))
+
 BASE_TABLES = (BRANCH, EMPLOYEES, MEMBERS, BOOKS, ISSUED_STATUS, RETURN_STATUS)
 TABLES = {spec.name: spec for spec in BASE_TABLES + (ISSUE_REQUESTS, RETURN_REQUESTS,
-                                                     MEMBER_CHANGES, BOOK_FEED)}
+                                                     MEMBER_CHANGES, BOOK_FEED, COPIES,
+                                                     FINE_PAYMENTS)}
 
 # Parents are listed before children, the order in which tables load.
 LOAD_ORDER = ("branch", "employees", "members", "books", "issued_status", "return_status")

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = ("branch", "employees", "members", "books", "issued_status", "return_status",
-               "issue_requests", "return_requests", "member_changes", "book_feed")
+               "issue_requests", "return_requests", "member_changes", "book_feed", "copies", "fine_payments")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
