@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +146,25 @@ def rekey(df: DataFrame, key: str, mapping: Iterable[tuple[str, str]] | DataFram
     return ChangeResult(table=table, refused=refused)
 
 
+def judge_renames(renames: DataFrame, places: list[tuple[DataFrame, str]]) -> DataFrame:
+    """(old_id, new_id, outcome) for each rename of ids that stand in several tables.
+
+    A rename is 'refused' if its new id stands in any of ``places`` (table and
+    column) already, or if another rename has the same new id; else it is 'renamed'.
+    """
+    wanted = renames.groupBy("new_id").agg(F.count(F.lit(1)).alias("_uses"))
+    taken = [table.select(F.col(column).alias("new_id")).join(wanted, "new_id", "left_semi").distinct() for table, column in places]
+    uses = wanted.join(reduce(DataFrame.unionAll, taken).distinct().withColumn("_taken", F.lit(True)), "new_id", "left")
+    refused = F.col("_taken").isNotNull() | (F.col("_uses") > 1)
+    return renames.join(uses, "new_id").select("old_id", "new_id", F.when(refused, "refused").otherwise("renamed").alias("outcome"))
+
+
+def rename_values(table: DataFrame, column: str, renames: DataFrame) -> DataFrame:
+    """``table`` with the old ids in ``column`` replaced by the new ones; each old id is in one rename at most."""
+    pairs = renames.select(F.col("old_id").alias(column), F.col("new_id").alias("_new_id"))
+    return table.join(pairs, column, "left").withColumn(column, F.coalesce("_new_id", column)).select(*table.columns)
+
+
 def rekey_returns(returns: DataFrame,
                   mapping: Iterable[tuple[str, str]] | DataFrame = (
                       ("RS00000001", "RX00000001"), ("RS00000002", "RS00000003")),

@@ -10,13 +10,15 @@ lost executor recomputes from the written files rather than from the start.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import changes, history, integrity
 from shelfmark.session import work_dir
-from shelfmark.sources.schemas import LOAD_ORDER, TABLES
+from shelfmark.sources import files
+from shelfmark.sources.schemas import LOAD_ORDER, TABLES, widths
 from shelfmark.sources.sinks import write_table
 from shelfmark.sources.tables import Library, read_table, table_path
 
@@ -29,6 +31,40 @@ def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
+def _load_table(spark: SparkSession, base: str, name: str, rows: DataFrame, accepted: dict[str, DataFrame],
+                bad: DataFrame | None = None) -> DataFrame:
+    """Judges one table's rows against the accepted parents and writes them under ``base``.
+
+    Adds the accepted rows, as written, to ``accepted``. ``bad`` holds rows whose
+    values did not convert, as texts. Returns one row: table_name, rows_read,
+    rows_accepted, rows_rejected.
+    """
+    spec = TABLES[name]
+    write_table(integrity.flag_rejections(rows, name, accepted), f"{base}/flagged/{name}")
+    flagged = spark.read.parquet(f"{base}/flagged/{name}")
+    write_table(flagged.where(F.col("reason").isNull()).select(*spec.columns), f"{base}/accepted/{name}")
+    accepted[name] = spark.read.schema(spec.schema).parquet(f"{base}/accepted/{name}")
+    _quarantine(flagged.where(F.col("reason").isNotNull()), name, f"{base}/quarantine")
+
+    # Totals without a grouping key, so that an empty table has a row of zeros.
+    one = lambda df, read, accept, reject: df.select(*[F.lit(n) if isinstance(n, int) else n.cast("int") for n in (read, accept, reject)])
+    counted = one(rows, 1, 0, 0).unionAll(one(flagged, 0, F.col("reason").isNull(), F.col("reason").isNotNull()))
+    if bad is not None:
+        distinct = bad.select(*spec.columns, F.lit("bad_value").alias("reason")).distinct()
+        _quarantine(distinct, name, f"{base}/quarantine")
+        counted = counted.unionAll(one(bad, 1, 0, 0)).unionAll(one(distinct, 0, 0, 1))
+    return (counted.toDF("read", "accepted", "rejected")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"rows_{c}") for c in ("read", "accepted", "rejected")])
+            .select(F.lit(name).alias("table_name"), "rows_read", "rows_accepted", "rows_rejected"))
+
+
+def _quarantine(rejected: DataFrame, name: str, path: str) -> None:
+    """Adds rejected rows of table ``name`` (with their reason) to a quarantine shared by all tables."""
+    (rejected.select(F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"), "reason",
+                     F.to_json(F.struct(*TABLES[name].columns)).alias("row"))
+     .write.mode("append").parquet(path))
+
+
 def load_library_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loads the six base tables, parents first, keeping rows that pass the key,
     width and foreign-key rules. Accepted rows go to ``out/accepted/<table>``;
@@ -37,31 +73,76 @@ def load_library_tables(spark: SparkSession, root: str, out: str | None = None)
     written. Returns per table: rows_read, rows_accepted, rows_rejected."""
     base = _out(spark, "load_library_tables", out)
     accepted: dict[str, DataFrame] = {}
+    return reduce(DataFrame.unionByName, [_load_table(spark, base, name, read_table(spark, root, name), accepted)
+                                          for name in LOAD_ORDER])
+
+
+def load_csv_delivery(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Loads the six base tables from delivered CSV files, ``folder/<table>.csv`` each (a file or a folder of files).
+
+    Rows with a value that is not of its column's type are rejected as bad_value;
+    the others are judged, written and counted as in load_library_tables.
+    """
+    base = _out(spark, "load_csv_delivery", out)
+    accepted: dict[str, DataFrame] = {}
     summaries = []
     for name in LOAD_ORDER:
-        spec = TABLES[name]
-        raw = read_table(spark, root, name)
-        flagged_path = f"{base}/flagged/{name}"
-        write_table(integrity.flag_rejections(raw, name, accepted), flagged_path)
-        flagged = spark.read.parquet(flagged_path)
-        write_table(flagged.where(F.col("reason").isNull()).select(*spec.columns),
-                    f"{base}/accepted/{name}")
-        (flagged.where(F.col("reason").isNotNull())
-         .select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"), "reason",
-                 F.to_json(F.struct(*spec.columns)).alias("row"))
-         .write.mode("append").parquet(f"{base}/quarantine"))
-        accepted[name] = spark.read.schema(spec.schema).parquet(f"{base}/accepted/{name}")
-        # Totals without a grouping key, so that an empty table has a row of zeros.
-        read = raw.select(F.lit(1).alias("read"), F.lit(0).alias("accepted"), F.lit(0).alias("rejected"))
-        judged = flagged.select(F.lit(0).alias("read"), F.col("reason").isNull().cast("int").alias("accepted"),
-                                F.col("reason").isNotNull().cast("int").alias("rejected"))
-        summaries.append(read.unionAll(judged).agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).alias(f"rows_{c}") for c in ("read", "accepted", "rejected")])
-            .select(F.lit(name).alias("table_name"), "rows_read", "rows_accepted", "rows_rejected"))
-    out_df = summaries[0]
-    for part in summaries[1:]:
-        out_df = out_df.unionByName(part)
-    return out_df
+        delivered = files.load_csv(spark, f"{folder.rstrip('/')}/{name}.csv", name, multi_line=True)
+        summaries.append(_load_table(spark, base, name, delivered.rows, accepted, delivered.rejects))
+    return reduce(DataFrame.unionByName, summaries)
+
+
+# The widths that these columns were first declared with, and the present ones.
+FIRST_WIDTHS = {"branch": {"contact_no": 10}, "books": {"category": 10}}
+PRESENT_WIDTHS = {"branch": {"contact_no": 20}, "books": {"category": 20}}
+
+
+def widen_columns(spark: SparkSession, root: str, out: str | None = None, first: dict[str, dict[str, int]] = FIRST_WIDTHS,
+                  widened: dict[str, dict[str, int]] = PRESENT_WIDTHS) -> DataFrame:
+    """Loads the tables with narrow columns, widens these, and admits the rejected rows that now pass.
+
+    Only rejected rows are judged again, parents first, against all rows accepted
+    by then; so children of admitted rows come in too, and stored rows stay where
+    they are. ``out/declared_widths`` keeps every width ever declared with its
+    table; the largest is the present one. ``out/quarantine`` holds what the first
+    load rejected, and ``out/still_rejected`` what is left of it. Returns per
+    table: accepted_before, admitted, still_rejected.
+    """
+    base = _out(spark, "widen_columns", out)
+    accepted: dict[str, DataFrame] = {}
+    _declare(spark, base, {name: {**widths(TABLES[name].schema), **first.get(name, {})} for name in LOAD_ORDER})
+    for name in LOAD_ORDER:
+        _load_table(spark, base, name, files.with_widths(read_table(spark, root, name), _declared(spark, base)[name]), accepted)
+    _declare(spark, base, widened)
+    present, summaries = _declared(spark, base), []
+    for name in LOAD_ORDER:
+        before = spark.read.parquet(f"{base}/flagged/{name}")
+        rejected = files.with_widths(before.where(F.col("reason").isNotNull()).drop("reason"), present[name])
+        write_table(integrity.flag_rejections(rejected, name, accepted), f"{base}/judged_again/{name}")
+        again = spark.read.parquet(f"{base}/judged_again/{name}")
+        again.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(f"{base}/accepted/{name}")
+        accepted[name] = spark.read.schema(TABLES[name].schema).parquet(f"{base}/accepted/{name}")
+        _quarantine(again.where(F.col("reason").isNotNull()), name, f"{base}/still_rejected")
+        passed = lambda df: df.agg(F.count_if(F.col("reason").isNull()).alias("passed"), F.count_if(F.col("reason").isNotNull()).alias("failed"))
+        summaries.append(passed(before).select(F.lit(name).alias("table_name"), F.col("passed").alias("accepted_before"))
+                         .join(passed(again).select(F.lit(name).alias("table_name"), F.col("passed").alias("admitted"),
+                                                    F.col("failed").alias("still_rejected")), "table_name"))
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def _declare(spark: SparkSession, base: str, declared: dict[str, dict[str, int]]) -> None:
+    rows = [(name, column, width) for name, columns in declared.items() for column, width in columns.items()]
+    spark.createDataFrame(rows, "table_name string, column_name string, max_length int").coalesce(1).write.mode(
+        "append").parquet(f"{base}/declared_widths")
+
+
+def _declared(spark: SparkSession, base: str) -> dict[str, dict[str, int]]:
+    """The present width of every text column: one row for each column of the schema."""
+    found: dict[str, dict[str, int]] = {}
+    rows = spark.read.parquet(f"{base}/declared_widths").groupBy("table_name", "column_name").agg(F.max("max_length"))
+    for name, column, width in rows.collect():
+        found.setdefault(name, {})[column] = width
+    return found
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -182,3 +263,29 @@ def archive_closed_loans(spark: SparkSession, root: str, out: str | None = None,
                  .groupBy("archive_year").agg(F.count(F.lit(1)).alias(column)))
         moved.append(years)
     return moved[0].join(moved[1], "archive_year").select("archive_year", "loan_rows", "return_rows")
+
+
+# Where member ids stand in each table.
+MEMBER_COLUMNS = {"members": "member_id", "issued_status": "issued_member_id", "fine_payments": "member_id",
+                  "member_changes": "member_id", "issue_requests": "member_id"}
+
+
+def rekey_members(spark: SparkSession, root: str, renames: DataFrame, out: str | None = None) -> DataFrame:
+    """Gives members new ids, (old_id, new_id) in ``renames``, in every table that names them.
+
+    Writes all five tables and returns old_id, new_id, outcome ('renamed' or
+    'refused') and child_rows, the rows changed outside members.
+    """
+    base = _out(spark, "rekey_members", out)
+    tables = {name: read_table(spark, root, name) for name in MEMBER_COLUMNS}
+    judged = changes.judge_renames(renames, [(tables[name], column) for name, column in MEMBER_COLUMNS.items()])
+    write_table(judged, f"{base}/judged")
+    judged = _read_back(spark, f"{base}/judged", judged)
+    accepted = judged.where(F.col("outcome") == "renamed").select("old_id", "new_id")
+    for name, column in MEMBER_COLUMNS.items():
+        write_table(changes.rename_values(tables[name], column, accepted), table_path(base, name))
+    children = [tables[name].select(F.col(column).alias("old_id")) for name, column in MEMBER_COLUMNS.items() if name != "members"]
+    changed = (reduce(DataFrame.unionAll, children).where(F.col("old_id").isNotNull()).groupBy("old_id")
+               .agg(F.count(F.lit(1)).alias("child_rows")).join(accepted.select("old_id"), "old_id", "left_semi"))
+    return judged.join(changed, "old_id", "left").select(
+        "old_id", "new_id", "outcome", F.coalesce("child_rows", F.lit(0)).cast("long").alias("child_rows"))

@@ -19,6 +19,8 @@ The result lists every table written, with its row count.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,3 +108,25 @@ def nightly_refresh(spark: SparkSession, root: str, out: str | None = None,
     for part in counts[1:]:
         summary = summary.unionByName(part)
     return summary
+
+
+def publish_reports(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | str | None = DEFAULT_AS_OF,
+                    database: str = "default") -> DataFrame:
+    """Saves the standing reports as catalogue tables; returns table_name and row_count, read by name.
+
+    Every edition is written to a folder of its own under ``out``. Only when all
+    reports are written do their names move to it, so readers never see a part
+    of a report, and a failed run leaves the last edition in place. Files of
+    earlier editions stay until whoever keeps ``out`` removes them.
+    """
+    edition = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else work_dir(spark, "published_reports")
+    lib = Library.read(spark, root)
+    for name, report in SAVED_REPORTS.items():
+        write_table(report(lib, **({"as_of": as_of} if name in DATED_REPORTS else {})), f"{edition}/{name}")
+    counts = []
+    for name in SAVED_REPORTS:
+        table = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=f"{edition}/{name}", source="parquet")
+        counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionAll, counts)
