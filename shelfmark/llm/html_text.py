@@ -26,12 +26,16 @@ TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 # Elements that stand in the line of text around them.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup "
+                   "msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their text is never shown as text of the page.
 UNSEEN = frozenset("title script style noscript template svg iframe object select option button textarea "
-                   "canvas audio video math".split())
-INLINE_UNSEEN = frozenset("svg object select button textarea canvas math".split())
+                   "canvas audio video annotation annotation-xml".split())
+INLINE_UNSEEN = frozenset("svg object select button textarea canvas annotation annotation-xml".split())
+# Boxes that say nothing by their kind; without a telling name they go with what is around and inside them.
+PLAIN = frozenset(("div", "center"))
 # Without an end tag, all that follows these is code.
 CODE = frozenset(("script", "style"))
 # An option may leave out its end tag before these.
@@ -85,7 +89,7 @@ class PageTree:
         empty = attributes.endswith("/") and not VALUE_SLASH.search(attributes)
         if empty:
             following = re.compile(f"<(/?){name}[\\s/>]", re.I).search(html, at)
-            if name in ("svg", "math") or not following or not following[1]:
+            if name == "svg" or not following or not following[1]:
                 return at
         if name not in self.endless:
             end = (OPTION_END if name == "option" else re.compile(f"</{name}\\s*>", re.I)).search(html, at)
@@ -106,6 +110,10 @@ class PageTree:
         self.fresh = True
         if name not in VOID:
             found = {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(attributes)}
+            around = self.nodes[self.open[-1]]
+            if name in PLAIN and name == around.tag and not found and not around.attrs:
+                self.open.append(self.open[-1])  # boxes right inside each other count as one
+                return
             self.nodes.append(Node(name, found, self.open[-1]))
             self.open.append(len(self.nodes) - 1)
 
@@ -135,32 +143,41 @@ class PageTree:
 def features(node: Node) -> list[str]:
     """What an element shows by itself."""
     hints = " ".join(node.attrs.get(k, "") for k in ("class", "id", "role")).lower()
-    found = {f"hint={w}" for w in re.findall(r"[a-z]+", hints)} | {f"tag={node.tag}", "any"}
+    found = {f"hint={w}" for w in re.findall(r"[a-z]+", hints)}
+    if node.tag not in PLAIN:
+        found |= {f"tag={node.tag}", "any"}
     if node.link_chars * 2 > node.chars:
         found.add("mostly links")
     return sorted(found)
 
 
+def agreements(plain: bool) -> tuple[list[str], list[str]]:
+    """The weights for an element being content like its parent, and for being none like its parent; plain boxes have
+    one more of each, as they rarely differ from what is around them."""
+    return ["inside content", "box inside content"][:1 + plain], ["outside content", "box outside content"][:1 + plain]
+
+
 def content_odds(nodes: list[Node], weights: dict[str, float]) -> tuple[list[float], list[tuple[float, float]]]:
     """Log-odds of content for every element, and for each its (expected agreement with its parent as
     content, as other), by sum-product message passing."""
-    inside, outside = weights["inside content"], weights["outside content"]
+    pairs_of = {plain: [sum(weights.get(f, 0.0) for f in names) for names in agreements(plain)] for plain in (False, True)}
+    bonds = [pairs_of[n.tag in PLAIN] for n in nodes]
     own = [sum(weights.get(f, 0.0) for f in features(n)) for n in nodes]
     up = [0.0] * len(nodes)
     gathered = own[:]
 
-    def message(odds: float) -> float:
+    def message(odds: float, inside: float, outside: float) -> float:
         # log of the ratio, content parent to other parent, of the sums over the child's two states
         return _log_add(odds + inside, 0.0) - _log_add(odds, outside)
 
     for i in range(len(nodes) - 1, 0, -1):
-        up[i] = message(gathered[i])
+        up[i] = message(gathered[i], *bonds[i])
         gathered[nodes[i].parent] += up[i]
     both = [(0.0, 0.0)] * len(nodes)
     belief = gathered[:]
     for i in range(1, len(nodes)):
         rest = belief[nodes[i].parent] - up[i]  # what the parent knows without this child
-        pairs = (rest + gathered[i] + inside, rest, gathered[i], outside)
+        pairs = (rest + gathered[i] + bonds[i][0], rest, gathered[i], bonds[i][1])
         top = max(pairs)
         weighed = [math.exp(p - top) for p in pairs]
         total = sum(weighed)
@@ -188,7 +205,9 @@ def train(pages: Iterable[str] | None = None, rounds: int = 150, rate: float = 0
             labels.append(not left_out and (marked or (node.parent >= 0 and labels[node.parent])))
         trees.append((nodes, labels))
     weights: dict[str, float] = defaultdict(float)
-    weights["inside content"] = weights["outside content"] = 1.0
+    for f in (*agreements(True)[0], *agreements(True)[1]):
+        weights[f] = 1.0
+    squares: dict[str, float] = defaultdict(float)  # of each weight's gradients: steps shorten where these were large
     for _ in range(rounds):
         gradient: dict[str, float] = defaultdict(float)
         for nodes, labels in trees:
@@ -197,10 +216,14 @@ def train(pages: Iterable[str] | None = None, rounds: int = 150, rate: float = 0
                 for f in features(node):
                     gradient[f] += labels[i] - _probability(odds[i])
                 if i:
-                    gradient["inside content"] += (labels[i] and labels[node.parent]) - both[i][0]
-                    gradient["outside content"] += (not labels[i] and not labels[node.parent]) - both[i][1]
+                    agree = (labels[i] and labels[node.parent], not labels[i] and not labels[node.parent])
+                    for names, known, expected in zip(agreements(node.tag in PLAIN), agree, both[i]):
+                        for f in names:
+                            gradient[f] += known - expected
         for f, g in gradient.items():
-            weights[f] += rate * (g - decay * weights[f] * len(trees)) / math.sqrt(len(trees))
+            g -= decay * weights[f] * len(trees)
+            squares[f] += g * g
+            weights[f] += rate * g / math.sqrt(squares[f] + 1e-12)
     return dict(weights)
 
 

@@ -57,9 +57,18 @@ AROUND = ["nav", "aside", "footer", "form", "div class=ad", "div class=ads", "di
           "div class=reader-comments", "div class=related", "div class=recommended", "div class=share", "div class=social",
           "div class=tags", "div class=pagination", "div class=copyright", "div class=disclaimer", "div class=login"]
 
+# Elements that tell nothing by themselves: they are content where their parent is.
+NEUTRAL = ["<div>Some words in a box.</div>", "<div><p>Words in a box.</p></div>", "<div class=x2><div class=x3><p>Words in two boxes.</p></div></div>",
+           "<div class=x4><div class=x5><div class=x6><p>Words in three boxes.</p></div></div></div>",
+           "<div class=x1><p>Words in a named box.</p></div>", "<center>Words in the middle.</center>", "<section><p>A section.</p></section>",
+           "<p><a href=/a>A linked line of words</a></p>", "<p>See <a href=/a>a long list of linked words</a></p>",
+           "<ul><li><a href=/a>One linked entry</a></li><li><a href=/b>Another</a></li></ul>", "<div><a href=/a>A linked box</a></div>",
+           "<table><tr><td><a href=/a>A linked cell</a></td><td>4</td></tr></table>", "<div><h2>A heading</h2><p>And words.</p></div>"]
+
 
 def labelled_pages() -> list[str]:
-    """The pages above and, for every name in AROUND, one with such an element inside and after the content."""
+    """The pages above, one for every name in AROUND with such an element inside and after the content, and one for
+    every neutral element in each kind of container, with the same element among what surrounds the content."""
     def element(opening: str, inner: str, mark: str = "") -> str:
         return f"<{opening}{mark}>{inner}</{opening.split()[0]}>"
 
@@ -71,4 +80,9 @@ def labelled_pages() -> list[str]:
         held = f"{title}<p>First part.</p>{element(around, rest, ' data-rest')}<p>Second part, with more.</p>"
         composed.append(f"<body>{element('nav', '<ul><li><a href=/>Home</a></li></ul>')}"
                         f"{element(container, held, ' data-main')}{element(around, rest)}</body>")
+    for i, neutral in enumerate(NEUTRAL * 3):
+        container = CONTAINERS[i % (len(CONTAINERS) - 1)]
+        held = f"<h1>A title</h1>{neutral}<p>First part.</p>{neutral}{neutral}"
+        composed.append(f"<body>{element(AROUND[i % len(AROUND)], neutral)}{element(container, held, ' data-main')}"
+                        f"{element(AROUND[(i * 7 + 2) % len(AROUND)], neutral + neutral)}</body>")
     return PAGES + composed

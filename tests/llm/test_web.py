@@ -27,6 +27,19 @@ def test_surroundings_are_left_out(weights, around):
     assert main_text(page, weights) == "Head & line\nOne two three four\nFive."
 
 
+@pytest.mark.parametrize("part", [
+    "<div><p>Two</p></div>", "<div>Two</div>", "<div class='qz-7'><p>Two</p></div>", "<center>Two</center>", "<div>" * 9 + "Two" + "</div>" * 9,
+    "<p><a href=/x>Two</a></p>", "<ul><li><a href=/x>Two</a></li></ul>", "<div class='row'><div class='col'><p>Two</p></div></div>",
+    "<table><tr><td>Two</td></tr></table>", "<details><summary>Two</summary></details>", "<figure><figcaption>Two</figcaption></figure>",
+    "<p><math><mi>Two</mi><annotation>no</annotation></math></p>", "<section><div><span>Two</span></div></section>", "<address>Two</address>"])
+@pytest.mark.parametrize("container", ["article", "main", "div class='post-content'"])
+def test_neutral_elements_of_an_article_are_kept(weights, part, container):
+    tag = container.split()[0]
+    page = (f"<body><nav><div>{part}</div></nav><{container}><h1>One</h1>{part}<p>Three words follow.</p>{part}</{tag}>"
+            f"<aside>{part}</aside><div class='sidebar'>{part}</div><footer>{part}</footer></body>")
+    assert main_text(page, weights) == "One\nTwo\nThree words follow.\nTwo"
+
+
 def test_odd_pages(spark, weights):
     pages = [(1, None, "old"), (2, "", "old"), (3, "<article><p>a < b</p><p", "old"), (4, "<article>" + "<p>x</p>" * 20_000, None),
              (4, "<!-- <article><p>no</p></article>", "old"), (5, "<div>" * 3000 + "deep", "old")]
