@@ -1,8 +1,9 @@
 """Toxicity of texts by a weighted lexicon, learned from labelled documents.
 
-Texts are folded before anything else: lower case, look-alike letters of other
-alphabets and digits that stand for letters become the letters they imitate, and
-punctuation becomes white space. The lexicon holds beginnings of words that occur
+Texts are folded before anything else: lower case, accented and styled letters,
+look-alike letters of other alphabets and digits that stand for letters become
+the letters they imitate, invisible characters go, and punctuation becomes white
+space. The lexicon holds beginnings of words that occur
 in far more toxic than clean documents, each weighing its log-odds, and
 exceptions: two-word phrases with such a word that labelled clean documents use
 and toxic ones don't. An Aho-Corasick automaton finds all of them in one pass. A
@@ -14,9 +15,13 @@ from __future__ import annotations
 
 import math
 import string
+import sys
+import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -33,8 +38,22 @@ LOOKS_LIKE = {
     "ı": "i", "ɡ": "g", "ɑ": "a",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i",
 }
-FULL_WIDTH = {chr(0xFF41 + i): c for i, c in enumerate(string.ascii_lowercase)}
-FOLDED = str.maketrans({c: " " for c in string.punctuation + "\t\n\r\v\f"} | FULL_WIDTH | LOOKS_LIKE)
+
+
+def _variants() -> dict[str, str]:
+    """Accented, full-width and mathematical letters with their plain form; combining and invisible characters with ""."""
+    plain = {}
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.category(char) == "Cf" or "\u0300" <= char <= "\u036f":
+            plain[char] = ""
+        elif unicodedata.decomposition(char):
+            letters = "".join(c for c in unicodedata.normalize("NFKD", char) if not unicodedata.combining(c))
+            if letters.isascii() and letters.isalpha():
+                plain[char] = letters.lower()
+    return plain
+
+
+FOLDED = str.maketrans({c: " " for c in string.punctuation + "\t\n\r\v\f"} | _variants() | LOOKS_LIKE)
 
 
 def fold(text: str | None) -> str:
@@ -61,13 +80,19 @@ class Lexicon:
 
 
 def matches(folded: str, automaton: ahocorasick.Automaton) -> list[tuple[int, float]]:
-    """(place of the word, weight) of every lexicon match outside exceptions."""
+    """(place of the word, weight) of every lexicon match outside exceptions.
+
+    A match is inside an exception if the exceptions that begin no later reach
+    past it, so the furthest end so far decides, found by bisection.
+    """
     if not len(automaton):
         return []
     found = [(end + 1 - length, length, weight) for end, (length, weight) in automaton.iter(folded)]
-    excepted = [(at, at + length) for at, length, weight in found if weight is None]
+    excepted = sorted((at, at + length - 1) for at, length, weight in found if weight is None)
+    starts = [at for at, _ in excepted]
+    reach = [0, *accumulate((end for _, end in excepted), max)]
     return [(at, weight) for at, _, weight in found
-            if weight is not None and not any(a <= at < b - 1 for a, b in excepted)]
+            if weight is not None and reach[bisect_right(starts, at)] <= at]
 
 
 def evidence(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm import quality, toxicity
@@ -99,3 +102,27 @@ def test_a_single_grade_is_given_to_every_text(spark):
     row = spark.createDataFrame([("b",)], "text string").select(
         quality.grade(F.col("text"), model).alias("g")).select("g.*", quality.reaches(F.col("g.tails"), 0).alias("p")).first()
     assert row.expected_grade == 4 and row.p == 1.0
+
+
+def test_matches_outside_exceptions_equal_a_naive_search():
+    rng = random.Random(5)
+    lexicon = Lexicon({" ab": 1.0, " ba": 2.0, " c": 4.0}, [" ab c ", " c ba ", " ab ab ", " aba c "])
+    automaton = lexicon.automaton()
+    for _ in range(300):
+        text = fold(" ".join(rng.choice(["ab", "aba", "ba", "c", "x"]) for _ in range(rng.randrange(12))))
+        inside = {i for p in lexicon.exceptions for a in range(len(text)) if text.startswith(p, a)
+                  for i in range(a, a + len(p) - 1)}
+        naive = [(a, w) for a in range(len(text)) for t, w in lexicon.weights.items()
+                 if text.startswith(t, a) and a not in inside]
+        assert sorted(toxicity.matches(text, automaton)) == naive
+
+
+def test_a_long_text_full_of_matches_takes_seconds():
+    automaton = Lexicon({" ab": 1.0}, [" ab c "]).automaton()
+    began = time.monotonic()
+    total, _ = evidence("ab c ab x " * 500_000, automaton)
+    assert total == pytest.approx(math.log1p(500_000)) and time.monotonic() - began < 30
+
+
+def test_disguised_letters_fold_to_plain_ones():
+    assert fold("𝐁𝐚𝐝 b\u00adá\u200bd ｂａｄ ba\u0301d b4d") == " bad bad bad bad bad "
