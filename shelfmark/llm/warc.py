@@ -3,9 +3,10 @@
 Every record is written as a gzip member of its own; members with many records
 are read as well. The reader checks each record (the
 gzip checksum, the header, the declared length and the payload digest). After a
-failed check it searches for the next gzip member that opens with a WARC version
-line, or the next version line in an uncompressed archive, goes on from there,
-and reports the bytes it skipped. Files are read through a window that holds one
+failed check it goes on at the damaged record's declared end if a record begins
+there, so a page that quotes a record gives none. Otherwise it searches for the
+next gzip member that opens with a WARC version line, or the next version line
+with a header field below it. It reports the bytes it skipped. Files are read through a window that holds one
 member, or one uncompressed record, at a time. Any file system that Arrow opens by URI will do.
 """
 
@@ -28,6 +29,8 @@ from shelfmark.session import work_dir
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = b"WARC/1."
+RECORD_START = re.compile(rb"WARC/1\.\d\r\n[\w-]{1,64}:")
+LONGEST_START = 80
 READ_BYTES = 1 << 20
 HEADER_BYTES = 1 << 16
 RECORD = ("archive string, start long, stop long, record_type string, record_id string, refers_to string, "
@@ -56,16 +59,25 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
+def _record_size(head: bytes) -> int | None:
+    """Bytes of a record from its header to the line ends after its block.
+
+    None if the header gives no usable length, or was cut off by the start of another record.
+    """
+    length = _fields(head).get("content-length", "")
+    whole = re.fullmatch("[0-9]{1,18}", length) and not RECORD_START.search(head, 1)
+    return len(head) + 4 + int(length) + 4 if whole else None
+
+
 def _record(data: bytes) -> dict:
     """The parts of one whole record; raises ValueError if a check fails."""
     head, found, rest = data.partition(b"\r\n\r\n")
-    fields = _fields(head)
-    length = fields.get("content-length", "")
-    if not data.startswith(VERSION_LINE) or not found or not length.isdigit():
+    fields, size = _fields(head), _record_size(head)
+    if not data.startswith(VERSION_LINE) or not found or size is None:
         raise ValueError("bad record header")
-    if rest[int(length):] != b"\r\n\r\n":
+    if len(data) != size or not data.endswith(b"\r\n\r\n"):
         raise ValueError("length differs from the header")
-    block, kind = rest[:int(length)], fields.get("warc-type")
+    block, kind = rest[:-4], fields.get("warc-type")
     named = lambda key: re.sub(r"^<urn:record:|^<|>$", "", fields[key]) if key in fields else None
     digest = fields.get("warc-payload-digest", "").partition(":")
     payload, size = block, len(block)
@@ -73,7 +85,10 @@ def _record(data: bytes) -> dict:
         http, _, payload = block.partition(b"\r\n\r\n")
         size = len(payload)
         if kind == "revisit":
-            payload, size = None, int(_fields(http).get("content-length") or 0)
+            length = _fields(http).get("content-length", "0")
+            if not re.fullmatch("[0-9]{1,18}", length):
+                raise ValueError("bad length of the revisited payload")
+            payload, size = None, int(length)
     if payload is not None and digest[0] == "sha256" and hashlib.sha256(payload).hexdigest() != digest[2]:
         raise ValueError("payload digest differs")
     return {"record_type": kind, "record_id": named("warc-record-id"), "refers_to": named("warc-refers-to"),
@@ -103,35 +118,32 @@ def _split(data: bytes) -> Iterator[dict]:
     at = 0
     while at < len(data):
         end = data.find(b"\r\n\r\n", at)
-        length = _fields(data[at:max(at, end)]).get("content-length", "")
-        stop = end + 4 + int(length) + 4 if end >= 0 and length.isdecimal() else len(data)
+        stop = at + ((_record_size(data[at:end]) if end >= 0 else None) or len(data))
         try:
             row = _record(data[at:stop]) | {"problem": None}
         except ValueError as error:
-            following = data.find(VERSION_LINE, at + 1)
-            stop, row = following if following >= 0 else len(data), {"problem": str(error)}
+            row = {"problem": str(error)}
+            if stop != len(data) and not RECORD_START.match(data, stop):
+                following = RECORD_START.search(data, at + 1)
+                stop = following.start() if following else len(data)
         yield row
         at = stop
 
 
-def _plain(source, start: int) -> tuple[bytes, int]:
-    """The uncompressed record at ``start`` and where it ends."""
+def _plain(source, start: int) -> tuple[int | None, bool]:
+    """Where the uncompressed record at ``start`` should end, if its header says so, and whether it opens as one."""
     read = bytearray(source.read_at(HEADER_BYTES, start))
     seen = 0
-    while read.startswith(VERSION_LINE) and read.find(b"\r\n\r\n", seen) < 0:
+    opens = read.startswith(VERSION_LINE)
+    while opens and read.find(b"\r\n\r\n", seen) < 0:
         seen = len(read) - 3
         more = source.read_at(HEADER_BYTES, start + len(read))
         if not more:
             break
         read += more
     head, found, _ = bytes(read).partition(b"\r\n\r\n")
-    length = _fields(head).get("content-length", "")
-    if not head.startswith(VERSION_LINE) or not found or not length.isdigit():
-        raise ValueError("bad record header")
-    size = len(head) + 4 + int(length) + 4
-    if start + size > source.size():
-        raise ValueError("archive ends within a record")
-    return source.read_at(size, start), start + size
+    size = _record_size(head) if found else None
+    return None if size is None else start + size, opens
 
 
 def _next_start(source, after: int) -> int:
@@ -139,9 +151,9 @@ def _next_start(source, after: int) -> int:
     at, size = after, source.size()
     while at < size:
         window = source.read_at(READ_BYTES, at)
-        for match in re.finditer(re.escape(GZIP_MAGIC) + b"|" + re.escape(VERSION_LINE), window):
+        for match in re.finditer(re.escape(GZIP_MAGIC) + b"|" + RECORD_START.pattern, window):
             start = at + match.start()
-            if match[0] == VERSION_LINE:
+            if match[0] != GZIP_MAGIC:
                 return start
             try:
                 if zlib.decompressobj(31).decompress(source.read_at(512, start), 7) == VERSION_LINE:
@@ -150,7 +162,7 @@ def _next_start(source, after: int) -> int:
                 pass
         if at + len(window) >= size:
             break
-        at += len(window) - len(VERSION_LINE) + 1
+        at += len(window) - LONGEST_START
     return size
 
 
@@ -158,15 +170,23 @@ def salvage(source) -> Iterator[dict]:
     """Records of an open archive in order; a row with ``problem`` for every skipped range of bytes."""
     at, size = 0, source.size()
     while at < size:
+        declared = None
         try:
             if source.read_at(3, at) == GZIP_MAGIC:
                 data, stop = _member(source, at)
                 rows = _split(data)
             else:
-                data, stop = _plain(source, at)
-                rows = [_record(data) | {"problem": None}]
+                declared, opens = _plain(source, at)
+                if not opens or declared is None:
+                    raise ValueError("bad record header")
+                if declared > size:
+                    raise ValueError("archive ends within a record")
+                rows, stop = [_record(source.read_at(declared - at, at)) | {"problem": None}], declared
         except ValueError as error:
-            stop, rows = _next_start(source, at + 1), [{"problem": str(error)}]
+            rows = [{"problem": str(error)}]
+            whole = declared is not None and (
+                declared == size or declared < size and RECORD_START.match(source.read_at(LONGEST_START, declared)))
+            stop = declared if whole else _next_start(source, at + 1)
         for row in rows:
             yield row | {"start": at, "stop": stop}
         at = stop

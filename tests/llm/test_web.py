@@ -106,6 +106,32 @@ def test_archives_compressed_as_a_whole_keep_their_records():
     assert ids == [*"01245", *"012345"] and len(gaps) == 1
 
 
+def test_absurd_lengths_are_damage():
+    parts = [gzip.decompress(p) for p in records()]
+    size = str(len(parts[1].partition(b"\r\n\r\n")[2]) - 4).encode()
+    for length in (b"9" * 5000, b"9" * 18, b"-1", "²".encode()):  # deliberately corrupted for the test
+        parts[1] = parts[1].replace(b"Content-Length: " + size, b"Content-Length: " + length, 1)
+        size = length
+        assert read(b"".join(parts))[0] == list("02345")
+        assert read(b"".join(map(gzip.compress, parts)))[0] == list("02345")
+        assert read(gzip.compress(b"".join(parts)))[0] == list("02345")
+
+
+def test_a_damaged_page_that_quotes_a_record_gives_none():
+    parts = [gzip.decompress(p) for p in records()]
+    quoting = gzip.decompress(write_record("9", "u", b"<pre>\r\n\r\n" + parts[4] + b"</pre> end", None, "2024-01-01T00:00:00Z"))
+    for wrong in (quoting.replace(b" end", b" END"), b"X" + quoting[1:]):  # deliberately corrupted for the test
+        for data in (parts[0] + wrong + parts[1], gzip.compress(parts[0] + wrong + parts[1])):
+            ids, gaps = read(data)
+            assert ids == ["0", "1"] and len(gaps) == 1
+
+
+def test_a_record_after_a_cut_or_noise_is_found():
+    parts = [gzip.decompress(p) for p in records()]
+    for before in (b"noise", parts[1][:30], parts[1][:-200]):
+        assert read(before + parts[0] + parts[2])[0] == ["0", "2"]
+
+
 def test_headers_may_be_long():
     long = gzip.decompress(write_record("7", "http://a.example/" + "x" * 200_000, b"page", None, "2024-01-01T00:00:00Z"))
     assert read(long + gzip.decompress(records()[0])) == (["7", "0"], [])
