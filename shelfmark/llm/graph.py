@@ -6,7 +6,9 @@ node's smaller neighbours, and the node itself, on the smallest of them. Each
 step keeps the components and shortens paths, so the rounds grow with the
 logarithm of the longest path. Minima are hash aggregates with map-side
 combine, and no node's neighbour list is ever gathered in one place, so a hub
-with very many edges is an ordinary skewed join key.
+with very many edges is an ordinary skewed join key. The minima are written
+before they are joined: adaptive execution then broadcasts them if they are few
+and can split the hub's edges if not, which an aggregate inside the join prevents.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ from shelfmark.llm.storage import materialize
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    lowest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "lowest")
     return (both.where("v > u").join(lowest, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Edges have u > v here."""
-    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    edges = materialize(edges, "hung")
+    lowest = materialize(edges.groupBy("u").agg(F.min("v").alias("m")), "lowest")
     return (edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionAll(lowest.select("u", F.col("m").alias("v"))).distinct())
 
