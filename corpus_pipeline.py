@@ -38,8 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     Exactly one row stays, also where rows share an id or have none; one without
     an id stays only if the whole group has none.
     """
-    key = "row_key".ljust(max(map(len, docs.columns)) + 1, "_")  # longer than every other name
-    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    rows, key = _with_row_key(docs)
     groups = materialize(simhash.near_duplicates(rows, id_col=key, shingle_words=4, max_bits=4)
                          .select(F.col("doc_id").alias(key), "component_id")
                          .join(rows.select(key, "doc_id"), key), "groups")
@@ -50,9 +49,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of which benchmark passages are less than a twentieth."""
-    found = decontaminate.find_benchmark(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _without(docs, found.where(decontaminate.is_contaminated(F.size("hit_positions"), F.col("n_words"))))
+    """Documents of which benchmark passages are less than a twentieth.
+
+    Each row is judged by its own text, also where rows share an id or have none.
+    """
+    rows, key = _with_row_key(docs)
+    found = decontaminate.find_benchmark(rows, spark.read.parquet(f"{root}/benchmark.parquet"), id_col=key)
+    dropped = found.where(decontaminate.is_contaminated(F.size("hit_positions"), F.col("n_words")))
+    return _without(rows, dropped.select(F.col("doc_id").alias(key)), key).drop(key)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -60,7 +64,13 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return pieces.encode(docs, jobs.default_model_file())
 
 
-def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, written with a column that numbers its rows, and that column's name."""
+    key = "row_key".ljust(max(map(len, docs.columns)) + 1, "_")  # longer than every other name
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+
+
+def _without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``docs`` but for the keys in ``dropped``, written first so that a short list is joined without moving texts."""
     return docs.join(materialize(dropped.select(key), "dropped"), key, "left_anti").select(
         *[f"`{name}`" for name in docs.columns])
