@@ -32,3 +32,12 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, data_dir):
     docs = spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir)
     assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", 1), ("b", None), ("c", 7), ("d", 1)]
+
+
+def test_contamination_is_judged_row_by_row_whatever_the_id(spark, data_dir):
+    root = f"{data_dir}/odd"
+    item = (spark.read.parquet(f"{root}/benchmark.parquet").where("size(split(text, ' ')) >= 20")
+            .orderBy("item_id").first().text)
+    rows = [(1, item), (1, "plain words only"), (None, item), (None, "other words"), (2, None)]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), root)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "plain words only"), (None, "other words"), (2, None)}
