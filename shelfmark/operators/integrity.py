@@ -28,18 +28,17 @@ def _parent_keys(parent: DataFrame, parent_col: str, child_col: str, flag: str)
             .withColumn(flag, F.lit(True)))
 
 
+def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values carried by two or more distinct rows.
 
-    A key has two distinct rows exactly when the smallest and the largest of
-    its rows differ. Both are partial aggregates, so exact repeats fold
-    before the shuffle and only one pair of rows per key and task moves,
-    instead of de-duplicating whole rows first.
+    Only the keys of the whole table are counted; whole rows are compared for
+    the keys that occur more than once.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-            .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key))
+    return _repeated_keys(df.join(_repeated_keys(df, key), key, "left_semi").distinct(), key)
 
 
 def _width_checks(table: str, schema: StructType | None = None) -> list[tuple[str, int]]:
@@ -157,7 +156,7 @@ def flag_rejections(df: DataFrame, table: str, parents: dict[str, DataFrame]) ->
     """
     key = TABLES[table].key
     rows = df.dropDuplicates()
-    dups = duplicate_keys(rows, key).withColumn("_dup", F.lit(True))
+    dups = _repeated_keys(rows, key).withColumn("_dup", F.lit(True))
     flagged = rows.join(dups, key, "left")
     orphan_terms = []
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS

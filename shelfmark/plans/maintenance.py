@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import changes, history, integrity
+from shelfmark.operators import accounts, changes, erasure, history, integrity
 from shelfmark.session import work_dir
 from shelfmark.sources import files
 from shelfmark.sources.schemas import LOAD_ORDER, TABLES, widths
@@ -265,6 +265,29 @@ def archive_closed_loans(spark: SparkSession, root: str, out: str | None = None,
     return moved[0].join(moved[1], "archive_year").select("archive_year", "loan_rows", "return_rows")
 
 
+def erase_inactive_members(spark: SparkSession, root: str, out: str | None = None,
+                           before: dt.date | str = erasure.ERASE_BEFORE) -> DataFrame:
+    """Erases members who have been inactive since before a date, own no open loan and owe nothing.
+
+    Writes all five tables that name members: the erased ones leave members and
+    member_changes, and their loans, requests and payments stay without the id, so
+    that reports still count them. Returns member_id, last_active, loan_rows.
+    """
+    base = _out(spark, "erase_inactive_members", out)
+    tables = {name: read_table(spark, root, name) for name in MEMBER_COLUMNS}
+    loans, returns, payments = tables["issued_status"], read_table(spark, root, "return_status"), tables["fine_payments"]
+    found = erasure.inactive_members(
+        tables["members"], loans, returns, accounts.member_balances(loans, returns, payments),
+        [(tables["issue_requests"], "received_at"), (payments, "paid_at"), (tables["member_changes"], "changed_at")], before)
+    write_table(found, f"{base}/erased")
+    erased = _read_back(spark, f"{base}/erased", found)
+    for name, column in MEMBER_COLUMNS.items():
+        kept = (erasure.without_members(tables[name], erased) if name in ("members", "member_changes")
+                else erasure.anonymized(tables[name], column, erased))
+        write_table(kept, table_path(base, name))
+    return erased
+
+
 # Where member ids stand in each table.
 MEMBER_COLUMNS = {"members": "member_id", "issued_status": "issued_member_id", "fine_payments": "member_id",
                   "member_changes": "member_id", "issue_requests": "member_id"}

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 
 WRITING = ["load_library_tables", "screen_returns", "ingest_book_feed", "insert_books",
            "apply_member_changes", "delete_loans", "update_member_address", "rekey_returns",
-           "sync_book_status", "member_versions", "archive_closed_loans"]
+           "sync_book_status", "member_versions", "archive_closed_loans", "erase_inactive_members"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

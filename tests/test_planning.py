@@ -9,8 +9,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelfmark.operators import accounts, changes, demand, history, running
-from shelfmark.plans import maintenance
+from shelfmark.operators import accounts, changes, demand, erasure, history, running
+from shelfmark.plans import maintenance, reports
 from shelfmark.sources.schemas import TABLES
 from shelfmark.sources.tables import read_table
 
@@ -116,3 +116,39 @@ def test_archive_keeps_every_row_and_moves_nothing_twice(spark, data_dir, scratc
         assert stored.exceptAll(live.unionAll(archived)).isEmpty() and stored.count() == live.count() + archived.count()
         assert live.join(archived.where(F.col("issued_id").isNotNull()), "issued_id", "left_semi").isEmpty()
     assert maintenance.archive_closed_loans(spark, f"{scratch}/first/live", f"{scratch}/second").isEmpty()
+
+
+def test_only_members_without_recent_dates_open_loans_or_debts_are_inactive(spark):
+    old, new = DAY(2020, 5, 1), DAY(2024, 5, 1)
+    members = [(m, "Name", "Street", new if m == "registered" else None if m == "undated" else old)
+               for m in ("never lent", "gone", "open loan", "late return", "half returned", "undated return", "debtor", "paid lately",
+                         "registered", "undated")]
+    loans = [("L1", "gone", old, "A"), ("L1", "gone", old, "A"), ("L2", "open loan", old, "A"), ("L3", "late return", old, "A"),
+             ("L4", "half returned", old, "A"), ("L1", "half returned", old, "A"), ("L5", "undated return", old, "A"),
+             ("L1", "debtor", old, "A"), ("L1", "no member", old, "A"), ("L1", None, old, "A")]
+    returns = [("R1", "L1", DAY(2020, 6, 1)), ("R2", "L1", DAY(2020, 7, 1)), ("R3", "L3", old), ("R4", "L3", new), ("R5", "L5", None),
+               ("R6", None, old)]
+    balances = spark.createDataFrame([("debtor", Decimal("0.50")), ("gone", Decimal("-1.00"))], "member_id string, balance decimal(18,2)")
+    payments = spark.createDataFrame([("paid lately", dt.datetime(2023, 1, 1)), ("gone", dt.datetime(2022, 12, 31, 23, 59))],
+                                     "member_id string, paid_at timestamp_ntz")
+    found = erasure.inactive_members(spark.createDataFrame(members, TABLES["members"].schema), spark.createDataFrame(loans, LOAN),
+                                     spark.createDataFrame(returns, RETURN), balances, [(payments, "paid_at")], "2023-01-01")
+    assert sorted(tuple(r) for r in found.collect()) == [("gone", DAY(2022, 12, 31), 2), ("never lent", old, 0)]
+
+
+def test_erasing_keeps_reports_and_erases_nobody_twice(spark, data_dir, scratch):
+    root, once = f"{data_dir}/sf0.01", f"{scratch}/once"
+    before = DAY(2024, 1, 1)
+    erased = maintenance.erase_inactive_members(spark, root, once, before)
+    assert not erased.isEmpty()
+    for name, column in maintenance.MEMBER_COLUMNS.items():
+        new, old = read_table(spark, once, name), read_table(spark, root, name)
+        assert new.join(erased, new[column] == erased.member_id, "left_semi").isEmpty()
+        if name not in ("members", "member_changes"):
+            assert new.drop(column).exceptAll(old.drop(column)).isEmpty() and new.count() == old.count()
+    for name in ("branch", "employees", "books", "return_status"):
+        read_table(spark, root, name).write.parquet(f"{once}/{name}.parquet")
+    for report in (reports.book_counts, reports.branch_performance):
+        a, b = report(spark, root, f"{scratch}/a-{report.__name__}"), report(spark, once, f"{scratch}/b-{report.__name__}")
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert maintenance.erase_inactive_members(spark, once, f"{scratch}/twice", before).isEmpty()
