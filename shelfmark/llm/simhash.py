@@ -78,6 +78,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     A pair can meet in several tables; it is taken only from the first one. One
     crowded bucket is a skewed key of a sort-merge join, which adaptive
     execution splits and which spills instead of holding the bucket in memory.
+    That join is asked for by name: Spark judges a side by the size of ``distinct``,
+    not of its copies in all tables, and would broadcast these through the driver.
     """
     masks = covering_masks(max_bits)
     tables = F.array(*[F.struct(F.lit(v).alias("table"), F.col("fp").bitwiseAND(F.lit(_signed(mask))).alias("key"))
@@ -86,7 +88,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     left, right = keyed.alias("l"), keyed.alias("r")
     differing = F.col("l.fp").bitwiseXOR(F.col("r.fp"))
     first = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(_signed(mask))) == 0, v) for v, mask in enumerate(masks)])
-    return (left.join(right, (F.col("l.table") == F.col("r.table")) & (F.col("l.key") == F.col("r.key"))
+    return (left.join(right.hint("merge"), (F.col("l.table") == F.col("r.table")) & (F.col("l.key") == F.col("r.key"))
                       & (F.col("l.id") < F.col("r.id")) & (F.bit_count(differing) <= max_bits)
                       & (first == F.col("l.table")))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))

@@ -10,7 +10,7 @@ import xxhash
 
 from shelfmark.llm.graph import components
 from shelfmark.llm.near_vectors import near_duplicate_vectors
-from shelfmark.llm.simhash import covering_masks, near_duplicates
+from shelfmark.llm.simhash import covering_masks, linked_fingerprints, near_duplicates
 
 
 def classes(ids, linked):
@@ -48,6 +48,13 @@ def test_masks_cover_every_difference_within_the_radius():
         assert any(difference & mask == 0 for mask in masks)
 
 
+def test_fingerprint_tables_are_never_broadcast(spark, scratch):
+    spark.range(100).selectExpr("id", "id * 7919 AS fp").write.parquet(f"{scratch}/distinct")
+    links = linked_fingerprints(spark.read.parquet(f"{scratch}/distinct"), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_fingerprint(text):
     """Bit by bit, without arrays."""
     words = [w for w in "".join(c.lower() if c.isascii() else c for c in text or "").encode().split() if w]
