@@ -15,7 +15,10 @@ entries, so the work per member is split by that member's size:
 
 So no group holds more than light_limit rows of one member or about
 ``rows_per_group`` rows of a block pair, however many loans one member or
-one book accounts for. Spark sums the partial counts per pair and keeps pairs
+one book accounts for. Both ways make far more pairs than they read rows, so
+their tasks are dealt by the pairs to come (``PAIRS_PER_TASK``): adaptive
+execution, which looks at the rows read, would join many groups in one task,
+whose table of pairs then grows with the library. Spark sums the partial counts per pair and keeps pairs
 with enough members. Books borrowed by fewer than ``min_members`` members
 cannot be in a qualifying pair and are dropped first, which is exact.
 """
@@ -38,6 +41,7 @@ PAIR_SCHEMA = StructType([StructField("isbn_a", StringType()), StructField("isbn
 # Members handled per dense product; bounds one task's matrices to about
 # MEMBER_CHUNK x BOOKS_PER_BLOCK float32 values per side.
 MEMBER_CHUNK = 4096
+PAIRS_PER_TASK = 1_000_000
 
 
 def borrowed(loans: DataFrame) -> DataFrame:
@@ -90,8 +94,15 @@ def _block_pair_counts(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"isbn_a": first, "isbn_b": second, "shared_members": shared})
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Tasks for the pairs of ``rows``, at least one per core: each of a member's _k rows adds to about _k / 2."""
+    pairs = (rows.agg(F.sum("_k")).first()[0] or 0) / 2
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
+
+
 def _light_pair_counts(rows: DataFrame) -> DataFrame:
     """Pair counts from members with few books: a self-join within each member."""
+    rows = rows.repartition(_tasks(rows), "member_id")
     left = rows.select("member_id", F.col("isbn").alias("isbn_a"))
     right = rows.select("member_id", F.col("isbn").alias("isbn_b"))
     return (left.join(right, "member_id").where(F.col("isbn_a") < F.col("isbn_b"))
@@ -117,8 +128,8 @@ def _heavy_pair_counts(rows: DataFrame, books_per_block: int, rows_per_group: in
               .withColumn("other", F.explode(blocks))
               .withColumn("lo", F.least("bb", "other"))
               .withColumn("hi", F.greatest("bb", "other"))
-              .drop("other"))
-    return spread.groupBy("mb", "lo", "hi").applyInPandas(_block_pair_counts, PAIR_SCHEMA)
+              .drop("other", "_k"))
+    return spread.repartition(_tasks(rows), "mb", "lo", "hi").groupBy("mb", "lo", "hi").applyInPandas(_block_pair_counts, PAIR_SCHEMA)
 
 
 def pair_counts(pairs: DataFrame, min_members: int = 1, books_per_block: int = 2048,
@@ -134,8 +145,8 @@ def pair_counts(pairs: DataFrame, min_members: int = 1, books_per_block: int = 2
     kept = pairs.join(popular, "isbn", "left_semi")
     sizes = kept.groupBy("member_id").agg(F.count(F.lit(1)).alias("_k"))
     sized = kept.join(sizes, "member_id").checkpoint()
-    light = _light_pair_counts(sized.where(F.col("_k") <= light_limit).drop("_k"))
-    heavy = _heavy_pair_counts(sized.where(F.col("_k") > light_limit).drop("_k"),
+    light = _light_pair_counts(sized.where(F.col("_k") <= light_limit))
+    heavy = _heavy_pair_counts(sized.where(F.col("_k") > light_limit),
                                books_per_block, rows_per_group)
     return (light.unionByName(heavy)
             .groupBy("isbn_a", "isbn_b")

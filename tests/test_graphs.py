@@ -56,6 +56,15 @@ def test_book_pairs_hot_member_and_odd_rows(spark):
         assert sorted(map(tuple, got.collect())) == _brute_force(rows, min_members)
 
 
+def test_pair_tasks_are_dealt_by_the_pairs_to_come(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 100, raising=False)
+    rows = spark.createDataFrame([("m", f"b{i}", 40) for i in range(40)], "member_id string, isbn string, _k long")
+    for counts in (cooccurrence._light_pair_counts(rows), cooccurrence._heavy_pair_counts(rows, 10, 1000)):
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert ", 8), REPARTITION_BY_NUM" in plan  # 40 * 40 / 2 pairs, and a number that is not changed later
+        assert counts.agg({"shared_members": "sum"}).first()[0] == 780
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_management_chain_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
