@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import too_long
+from shelfmark.session import work_dir
 from shelfmark.sources.schemas import FOREIGN_KEYS, LOAD_ORDER, TABLES, widths
+from shelfmark.sources.sinks import write_table
 
 REPORT_COLUMNS = ["table_name", "row_key", "rule", "column_name"]
 
@@ -147,27 +149,36 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts).distinct()
 
 
+def _written(keys: DataFrame) -> DataFrame:
+    """``keys`` written to the working folder and read back, so that Spark knows how many there are."""
+    path = work_dir(keys.sparkSession, "offending_keys")
+    write_table(keys, path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
+
+
 def flag_rejections(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of one table with a ``reason`` column: the first failing rule
     (null_key, duplicate_key, too_long, orphan) or NULL when the row is accepted.
 
     ``parents`` holds the accepted rows of the tables this one refers to; a
     foreign key whose parent table is absent from it is not checked.
+
+    Offending keys are found among the keys alone and written down before whole
+    rows are joined to them. They are few as a rule, and then Spark broadcasts
+    them and moves whole rows only once, to drop repeated ones.
     """
     key = TABLES[table].key
-    rows = df.dropDuplicates()
-    dups = _repeated_keys(rows, key).withColumn("_dup", F.lit(True))
-    flagged = rows.join(dups, key, "left")
-    orphan_terms = []
+    repeated = df.join(_written(_repeated_keys(df, key)), key, "left_semi").distinct()
+    dups = _written(_repeated_keys(repeated, key)).withColumn("_dup", F.lit(True))
+    flagged = df.dropDuplicates().join(dups, key, "left")
+    orphan = F.lit(False)
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS
                            if fk.child == table and fk.enforced and fk.parent in parents):
-        flag = f"_p{i}"
-        flagged = flagged.join(_parent_keys(parents[fk.parent], fk.parent_col, fk.child_col, flag),
-                               fk.child_col, "left")
-        orphan_terms.append(F.col(fk.child_col).isNotNull() & F.col(flag).isNull())
-    orphan = F.lit(False)
-    for term in orphan_terms:
-        orphan = orphan | term
+        named = df.where(F.col(fk.child_col).isNotNull()).select(fk.child_col).distinct()
+        known = parents[fk.parent].select(F.col(fk.parent_col).alias(fk.child_col))
+        missing = _written(named.join(known, fk.child_col, "left_anti")).withColumn(f"_m{i}", F.lit(True))
+        flagged = flagged.join(missing, fk.child_col, "left")
+        orphan = orphan | F.col(f"_m{i}").isNotNull()
     long_text = F.lit(False)
     for c, w in _width_checks(table, df.schema):
         long_text = long_text | too_long(c, w)

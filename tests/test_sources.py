@@ -144,3 +144,15 @@ def test_tables_as_sql_views(spark, data_dir):
                     "LEFT ANTI JOIN lib_return_status r ON r.issued_id = i.issued_id").first().n
     want = lib.loans.join(lib.returns.select("issued_id"), "issued_id", "left_anti").count()
     assert got == want
+
+
+def test_load_rules_move_whole_rows_once(spark, data_dir):
+    lib = Library.read(spark, f"{data_dir}/sf0.001").by_table_name()
+    flagged = integrity.flag_rejections(lib["issued_status"], "issued_status", lib)
+    for threshold in ("-1", "10MB"):  # the plan counts at the default threshold, the rows at both
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        reasons = {r.reason: r["count"] for r in flagged.select("*").groupBy("reason").count().collect()}
+        assert threshold == "-1" or reasons == before
+        before = reasons
+    plan = flagged.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
