@@ -152,10 +152,12 @@ def judge_renames(renames: DataFrame, places: list[tuple[DataFrame, str]]) -> Da
     A rename is 'refused' if its new id stands in any of ``places`` (table and
     column) already, or if another rename has the same new id; else it is 'renamed'.
     """
-    wanted = renames.groupBy("new_id").agg(F.count(F.lit(1)).alias("_uses"))
-    taken = [table.select(F.col(column).alias("new_id")).join(wanted, "new_id", "left_semi").distinct() for table, column in places]
-    uses = wanted.join(reduce(DataFrame.unionAll, taken).distinct().withColumn("_taken", F.lit(True)), "new_id", "left")
-    refused = F.col("_taken").isNotNull() | (F.col("_uses") > 1)
+    # One count over all places: a join for each would keep the sorted ids of all of them in every task.
+    found = [table.select(F.col(column).alias("new_id"), F.lit(1).alias("_taken"), F.lit(0).alias("_uses")) for table, column in places]
+    found.append(renames.select("new_id", F.lit(0).alias("_taken"), F.lit(1).alias("_uses")))
+    uses = (reduce(DataFrame.unionAll, found).where(F.col("new_id").isNotNull())
+            .groupBy("new_id").agg(F.max("_taken").alias("_taken"), F.sum("_uses").alias("_uses")).where("_uses > 0"))
+    refused = (F.col("_taken") == 1) | (F.col("_uses") > 1)
     return renames.join(uses, "new_id").select("old_id", "new_id", F.when(refused, "refused").otherwise("renamed").alias("outcome"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from shelfmark.operators import changes
 from shelfmark.plans import maintenance, refresh
 from shelfmark.sources import files
 from shelfmark.sources.schemas import LOAD_ORDER, TABLES
@@ -85,6 +86,14 @@ def test_renames_change_every_table_or_none(spark, scratch):
         assert found == sorted("M1" if r[at] == "C1" else str(r[at]) for r in tables[name])
 
 
+def test_renames_are_judged_by_one_join_however_many_tables(spark):
+    renames = spark.createDataFrame([("C1", "M1"), ("C2", "N9"), ("C3", None)], "old_id string, new_id string")
+    places = [(spark.createDataFrame([(i,)], "id string"), "id") for i in ("C1", "N9", "N9", None)]
+    judged = changes.judge_renames(renames, places)
+    assert sorted(map(tuple, judged.collect())) == [("C1", "M1", "renamed"), ("C2", "N9", "refused")]
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_reports_are_published_by_name_and_replaced(spark, data_dir, scratch):
     first = refresh.publish_reports(spark, f"{data_dir}/sf0.001", scratch).collect()
     assert {r.table_name for r in first} == {"book_counts", "cheap_books", "branch_reports", "active_members", "overdue_fines"}
