@@ -149,11 +149,11 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts).distinct()
 
 
-def _written(keys: DataFrame) -> DataFrame:
-    """``keys`` written to the working folder and read back, so that Spark knows how many there are."""
-    path = work_dir(keys.sparkSession, "offending_keys")
-    write_table(keys, path)
-    return keys.sparkSession.read.schema(keys.schema).parquet(path)
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the working folder and read back, so that Spark knows how many there are."""
+    path = work_dir(rows.sparkSession, "offending_rows")
+    write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def flag_rejections(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
@@ -163,14 +163,18 @@ def flag_rejections(df: DataFrame, table: str, parents: dict[str, DataFrame]) ->
     ``parents`` holds the accepted rows of the tables this one refers to; a
     foreign key whose parent table is absent from it is not checked.
 
-    Offending keys are found among the keys alone and written down before whole
-    rows are joined to them. They are few as a rule, and then Spark broadcasts
-    them and moves whole rows only once, to drop repeated ones.
+    Only rows without a key or with a repeated one can be copies of each other,
+    so only these are compared as whole rows. They and the keys that name no
+    parent are few as a rule; they are written down first, and then Spark
+    broadcasts the keys and leaves all other rows where they are.
     """
     key = TABLES[table].key
-    repeated = df.join(_written(_repeated_keys(df, key)), key, "left_semi").distinct()
-    dups = _written(_repeated_keys(repeated, key)).withColumn("_dup", F.lit(True))
-    flagged = df.dropDuplicates().join(dups, key, "left")
+    repeated = _written(_repeated_keys(df, key))
+    several = _written(df.join(repeated, key, "left_semi").select(*df.columns)
+                       .unionAll(df.where(F.col(key).isNull())).distinct())
+    once = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(*df.columns)
+    dups = _written(_repeated_keys(several, key)).withColumn("_dup", F.lit(True))
+    flagged = once.unionAll(several).join(dups, key, "left")
     orphan = F.lit(False)
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS
                            if fk.child == table and fk.enforced and fk.parent in parents):

@@ -40,15 +40,17 @@ def _load_table(spark: SparkSession, base: str, name: str, rows: DataFrame, acce
     rows_accepted, rows_rejected.
     """
     spec = TABLES[name]
-    write_table(integrity.flag_rejections(rows, name, accepted), f"{base}/flagged/{name}")
-    flagged = spark.read.parquet(f"{base}/flagged/{name}")
+    flagged = integrity.flag_rejections(rows, name, accepted)
+    # Judged once for each of the two, which moves fewer bytes than storing all rows with their reasons in between.
+    write_table(flagged.where(F.col("reason").isNotNull()), f"{base}/rejected/{name}")
     write_table(flagged.where(F.col("reason").isNull()).select(*spec.columns), f"{base}/accepted/{name}")
     accepted[name] = spark.read.schema(spec.schema).parquet(f"{base}/accepted/{name}")
-    _quarantine(flagged.where(F.col("reason").isNotNull()), name, f"{base}/quarantine")
+    rejected = spark.read.schema(flagged.schema).parquet(f"{base}/rejected/{name}")
+    _quarantine(rejected, name, f"{base}/quarantine")
 
     # Totals without a grouping key, so that an empty table has a row of zeros.
     one = lambda df, read, accept, reject: df.select(*[F.lit(n) if isinstance(n, int) else n.cast("int") for n in (read, accept, reject)])
-    counted = one(rows, 1, 0, 0).unionAll(one(flagged, 0, F.col("reason").isNull(), F.col("reason").isNotNull()))
+    counted = one(rows, 1, 0, 0).unionAll(one(accepted[name], 0, 1, 0)).unionAll(one(rejected, 0, 0, 1))
     if bad is not None:
         distinct = bad.select(*spec.columns, F.lit("bad_value").alias("reason")).distinct()
         _quarantine(distinct, name, f"{base}/quarantine")
@@ -116,17 +118,16 @@ def widen_columns(spark: SparkSession, root: str, out: str | None = None, first:
     _declare(spark, base, widened)
     present, summaries = _declared(spark, base), []
     for name in LOAD_ORDER:
-        before = spark.read.parquet(f"{base}/flagged/{name}")
-        rejected = files.with_widths(before.where(F.col("reason").isNotNull()).drop("reason"), present[name])
+        rejected = files.with_widths(spark.read.parquet(f"{base}/rejected/{name}").drop("reason"), present[name])
         write_table(integrity.flag_rejections(rejected, name, accepted), f"{base}/judged_again/{name}")
         again = spark.read.parquet(f"{base}/judged_again/{name}")
         again.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(f"{base}/accepted/{name}")
         accepted[name] = spark.read.schema(TABLES[name].schema).parquet(f"{base}/accepted/{name}")
         _quarantine(again.where(F.col("reason").isNotNull()), name, f"{base}/still_rejected")
-        passed = lambda df: df.agg(F.count_if(F.col("reason").isNull()).alias("passed"), F.count_if(F.col("reason").isNotNull()).alias("failed"))
-        summaries.append(passed(before).select(F.lit(name).alias("table_name"), F.col("passed").alias("accepted_before"))
-                         .join(passed(again).select(F.lit(name).alias("table_name"), F.col("passed").alias("admitted"),
-                                                    F.col("failed").alias("still_rejected")), "table_name"))
+        judged = again.agg(F.count_if(F.col("reason").isNull()).alias("admitted"),
+                           F.count_if(F.col("reason").isNotNull()).alias("still_rejected"))
+        summaries.append(accepted[name].agg(F.count(F.lit(1)).alias("now")).crossJoin(judged).select(
+            F.lit(name).alias("table_name"), (F.col("now") - F.col("admitted")).alias("accepted_before"), "admitted", "still_rejected"))
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -155,4 +155,13 @@ def test_load_rules_move_whole_rows_once(spark, data_dir):
         assert threshold == "-1" or reasons == before
         before = reasons
     plan = flagged.select("*")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 0  # once: from the stored table to the written one
+
+
+def test_copies_are_dropped_also_without_a_key(spark):
+    rows = [("L1", "a"), ("L1", "a"), ("L2", "a"), ("L2", "b"), ("L2", "b"), (None, "a"), (None, "a"), (None, "b"), ("L3", "a")]
+    loans = spark.createDataFrame([(key, None, name, None, None, None) for key, name in rows], TABLES["issued_status"].schema)
+    flagged = integrity.flag_rejections(loans, "issued_status", {})
+    got = sorted(map(str, (tuple(r) for r in flagged.select("issued_id", "issued_book_name", "reason").collect())))
+    assert got == sorted(map(str, [("L1", "a", None), ("L2", "a", "duplicate_key"), ("L2", "b", "duplicate_key"),
+                                   (None, "a", "null_key"), (None, "b", "null_key"), ("L3", "a", None)]))
