@@ -39,6 +39,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 INNER_SPACE = regex.compile(r"(?<!\s)\s\s++(?=\S)")
 # A space inside longer white space. Before any other space, a word ends.
 SPACE_IN_SPACE = regex.compile(r" (?<=\s )(?!\S)")
+SHORT = (3, 2, 1)
 KEPT_CHARS, KEPT_WORDS, KEPT_PAIRS = 40, 600_000, 500_000
 
 
@@ -86,7 +87,7 @@ class PrefixCounter:
         special = sorted((a["content"] for a in added), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.tokens = {as_bytes(t) for t in model["vocab"] if t not in special}
-        self.longest = max(map(len, self.tokens))
+        self.lengths = self._lengths_by_ending()
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.made = {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
@@ -94,6 +95,14 @@ class PrefixCounter:
         self.words, self.pieces = Known(self._beginnings), Known(lambda piece: self._joined(self._split(" " + piece)))
         self.before: tuple[bytes, list[bytes], list[int]] = (b"", [b""], [0])
 
+    def _lengths_by_ending(self) -> dict[bytes, tuple[int, ...]]:
+        """Lengths of the tokens with the same last four bytes, longest first, and then those without so many."""
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.tokens:
+            if len(token) > 3:
+                lengths.setdefault(token[-4:], set()).add(len(token))
+        return {ending: (*sorted(found, reverse=True), *SHORT) for ending, found in lengths.items()}
+
     def _may_follow(self, left: bytes, right: bytes) -> bool:
         """Whether the bytes of two tokens, encoded together, come out as these tokens.
 
@@ -114,13 +123,16 @@ class PrefixCounter:
 
     def _beginnings(self, word: str) -> bytes:
         """Token counts of the first 1, 2, ... characters of one word, as 32-bit integers."""
-        data, tokens, may_follow, longest = word.encode(), self.tokens, self.may_follow, self.longest
+        data, tokens, may_follow, lengths = word.encode(), self.tokens, self.may_follow, self.lengths
         done, last, counts = self.before
         shared = next((i for i, (a, b) in enumerate(zip(done, data)) if a != b), min(len(done), len(data)))
         del last[shared + 1:], counts[shared + 1:]
         self.before = (data, last, counts)
         for end in range(shared + 1, len(data) + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            for length in lengths.get(data[end - 4:end], SHORT) if end > 3 else SHORT:
+                start = end - length
+                if start < 0:
+                    continue
                 token = data[start:end]
                 if token in tokens and (not start or may_follow(last[start], token)):
                     last.append(token)
@@ -133,6 +145,8 @@ class PrefixCounter:
         return array("i", counts[1:]).tobytes()
 
     def _split(self, text: str) -> list[str]:
+        if text.isascii() and text[:1] == " " and text[1:].isalpha():
+            return [text]
         if not text.isascii() and any(category(c) == "Cn" for c in set(text)):
             # Characters newer than the library's tables: only the library knows how it classes them.
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]

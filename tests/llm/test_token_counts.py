@@ -37,6 +37,20 @@ def test_long_words_count_in_one_pass(counter):
         assert counter.counts(text)[-1] == encoded(counter, text)
 
 
+def test_few_tokens_are_looked_up_for_a_beginning(counter, monkeypatch):
+    looked_up = []
+
+    class Tokens(set):
+        def __contains__(self, token):
+            looked_up.append(token)
+            return super().__contains__(token)
+
+    monkeypatch.setattr(counter, "tokens", Tokens(counter.tokens))
+    word = "qzjxkvwpfhgb" * 8  # made up for the test
+    assert counter.counts(word)[-1] == encoded(counter, word)
+    assert len(word) <= len(looked_up) <= 4 * len(word)
+
+
 def test_budgets_are_answered_from_the_counts(spark, counter):
     texts = [None, "", " ", "The river runs past the town.  It's old." * 5, "repeat", "repeat"]
     docs = spark.createDataFrame([(i, t, [0]) for i, t in enumerate(texts)], "doc_id long, text string, prefix_tokens array<int>")
