@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def test_few_tokens_are_looked_up_for_a_beginning(counter, monkeypatch):
     assert len(word) <= len(looked_up) <= 4 * len(word)
 
 
+def test_different_words_are_counted_together(counter, monkeypatch):
+    one_by_one = []
+
+    class Tokens(set):
+        def __contains__(self, token):
+            one_by_one.append(token)
+            return super().__contains__(token)
+
+    monkeypatch.setattr(counter, "tokens", Tokens(counter.tokens))
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdeinrst", k=rng.randint(1, 12))) for _ in range(50)) for _ in range(40)]
+    texts[3:6] = [None, "", "it's<|endoftext|>\n\n <|endoftext|>we'll  über"]  # made up for the test
+    counted = [counts for part in counter.count_all(pa.array(texts), 7) for counts in part.to_pylist()]
+    assert counted == [[encoded(counter, text[:i + 1]) for i in range(len(text))] for text in (t or "" for t in texts)]
+    assert not one_by_one
+
+
 def test_budgets_are_answered_from_the_counts(spark, counter):
     texts = [None, "", " ", "The river runs past the town.  It's old." * 5, "repeat", "repeat"]
     docs = spark.createDataFrame([(i, t, [0]) for i, t in enumerate(texts)], "doc_id long, text string, prefix_tokens array<int>")
