@@ -36,9 +36,9 @@ def book_similarity(pairs: DataFrame, min_members: int = 2, neighbors: int = 20,
     sims = (counts.join(n_a, "isbn_a").join(n_b, "isbn_b")
             .select("isbn_a", "isbn_b",
                     (F.col("shared_members") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("similarity")))
-    both = (sims.select(F.col("isbn_a").alias("isbn"), F.col("isbn_b").alias("neighbor"), "similarity")
-            .unionByName(sims.select(F.col("isbn_b").alias("isbn"), F.col("isbn_a").alias("neighbor"),
-                                     "similarity")))
+    ways = [F.struct(F.col(f"isbn_{a}").alias("isbn"), F.col(f"isbn_{b}").alias("neighbor"), "similarity")
+            for a, b in ("ab", "ba")]
+    both = sims.select(F.explode(F.array(*ways)).alias("way")).select("way.*")
     order = Window.partitionBy("isbn").orderBy(F.desc("similarity"), "neighbor")
     return (both.withColumn("_r", F.row_number().over(order))
             .where(F.col("_r") <= neighbors).drop("_r"))

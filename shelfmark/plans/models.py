@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import cooccurrence, forecast, lateness, recommend
-from shelfmark.session import work_dir
+from shelfmark.session import ensure_checkpoint_dir, work_dir
 from shelfmark.sources.sinks import write_table
 from shelfmark.sources.tables import Library, read_table
 
@@ -38,7 +38,8 @@ def book_recommendations(spark: SparkSession, root: str, out: str | None = None,
     """Up to ``k`` suggested books per member from co-borrowing; the book
     similarities are saved to ``out/similar`` and the suggestions to ``out/suggestions``."""
     base = _out(spark, "book_recommendations", out)
-    pairs = cooccurrence.borrowed(read_table(spark, root, "issued_status"))
+    ensure_checkpoint_dir(spark)
+    pairs = cooccurrence.borrowed(read_table(spark, root, "issued_status")).checkpoint()
     write_table(recommend.book_similarity(pairs), f"{base}/similar")
     similar = spark.read.parquet(f"{base}/similar")
     write_table(recommend.recommend(pairs, similar, k), f"{base}/suggestions")

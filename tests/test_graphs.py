@@ -65,6 +65,14 @@ def test_pair_tasks_are_dealt_by_the_pairs_to_come(spark, monkeypatch):
         assert counts.agg({"shared_members": "sum"}).first()[0] == 780
 
 
+def test_busy_members_with_few_common_books_take_no_dense_product(spark):
+    books = [(f"m{m}", f"b{m * 40 + i}", 50) for m in range(10) for i in range(50)]  # 10 in common with the next member
+    rows = spark.createDataFrame(books, "member_id string, isbn string, _k long")
+    counts = cooccurrence._heavy_pair_counts(rows, 7, 1000)
+    assert "Pandas" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == _brute_force([row[:2] for row in books], 1)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_management_chain_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
