@@ -44,45 +44,50 @@ def _late(returned_on: str) -> Column:
     return F.datediff(returned_on, "issued_date") > LATE_AFTER_DAYS
 
 
-def model_loans(lib: Library) -> DataFrame:
+def loan_facts(lib: Library) -> DataFrame:
+    """Every distinct dated loan row with its id's number of distinct rows (``id_rows``) and earliest dated return.
+
+    Whole rows move once, to where all rows of their id are compared, counted and joined to the returns.
+    """
+    rows = lib.loans.repartition("issued_id").dropDuplicates()
+    return (rows.withColumn("id_rows", F.count(F.lit(1)).over(Window.partitionBy("issued_id")))
+            .where(F.col("issued_date").isNotNull())
+            .join(_first_returns(lib.returns), "issued_id", "left"))
+
+
+def model_loans(lib: Library, facts: DataFrame | None = None) -> DataFrame:
     """Loans with one distinct row and an issue date, with their earliest dated
     return and the late label (NULL while not returned)."""
-    rows = lib.loans.dropDuplicates()
-    single = rows.groupBy("issued_id").agg(F.count(F.lit(1)).alias("_n")).where("_n = 1")
-    return (rows.where(F.col("issued_date").isNotNull())
-            .join(single.select("issued_id"), "issued_id", "left_semi")
-            .join(_first_returns(lib.returns), "issued_id", "left")
+    facts = loan_facts(lib) if facts is None else facts
+    return (facts.where(F.col("issued_id").isNotNull() & (F.col("id_rows") == 1)).drop("id_rows")
             .withColumn("late", F.when(F.col("first_return_date").isNotNull(),
                                        _late("first_return_date"))))
 
 
-def history_loans(lib: Library) -> DataFrame:
+def history_loans(facts: DataFrame) -> DataFrame:
     """Every distinct dated loan row as a fact for later loans' history.
 
     A return counts for a row only if dated on or after the row's issue day,
     so a row's history entries are all dated on or after its own issue day
     and a later loan sees them only once they happened.
     """
-    rows = lib.loans.dropDuplicates().where(F.col("issued_date").isNotNull())
-    returned = F.col("_first") >= F.col("issued_date")
-    return (rows.join(_first_returns(lib.returns).withColumnRenamed("first_return_date", "_first"),
-                      "issued_id", "left")
-            .withColumn("first_return_date", F.when(returned, F.col("_first")))
-            .withColumn("late", F.when(returned, _late("_first")))
-            .drop("_first"))
+    returned = F.col("first_return_date") >= F.col("issued_date")
+    return (facts.withColumn("late", F.when(returned, _late("first_return_date")))
+            .withColumn("first_return_date", F.when(returned, F.col("first_return_date"))))
 
 
 def prior_history(loans: DataFrame, key: str, prefix: str) -> DataFrame:
     """Per (key, issue day) of a loan: the key's loans, returns and late returns
     dated strictly before that day."""
-    issued = loans.groupBy(key, F.col("issued_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("_loans"))
-    came_back = (loans.where(F.col("first_return_date").isNotNull())
-                 .groupBy(key, F.col("first_return_date").alias("day"))
-                 .agg(F.count(F.lit(1)).alias("_returned"),
-                      F.count_if("late").alias("_late")))
-    daily = (issued.join(came_back, [key, "day"], "full")
-             .where(F.col(key).isNotNull()).fillna(0, ["_loans", "_returned", "_late"]))
+    def event(day: str, loan: int, late: Column) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(loan).alias("_loans"), F.lit(1 - loan).alias("_returned"),
+                        late.cast("int").alias("_late"))
+
+    events = F.array(event("issued_date", 1, F.lit(False)),
+                     event("first_return_date", 0, F.coalesce("late", F.lit(False))))
+    daily = (loans.where(F.col(key).isNotNull()).select(key, F.explode(events).alias("event"))
+             .select(key, "event.*").where(F.col("day").isNotNull())
+             .groupBy(key, "day").agg(*(F.sum(c).alias(c) for c in ("_loans", "_returned", "_late"))))
     before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     prior = daily.select(
         key, "day",
@@ -93,19 +98,21 @@ def prior_history(loans: DataFrame, key: str, prefix: str) -> DataFrame:
                             (F.col(f"{prefix}_late") + 0.5) / (F.col(f"{prefix}_returned") + 1))
 
 
-def loan_features(lib: Library, loans: DataFrame) -> DataFrame:
-    """Loans with the feature columns of CATEGORICAL and NUMERIC."""
-    history = history_loans(lib)
-    member = prior_history(history, "issued_member_id", "m").withColumnRenamed("day", "issued_date")
-    book = prior_history(history, "issued_book_isbn", "b").withColumnRenamed("day", "issued_date")
+def loan_features(lib: Library, loans: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """``loans``, which are loans of ``lib``, with the feature columns of CATEGORICAL and NUMERIC.
+
+    What is known of a member or book joins their history, which has at most one
+    row per day, and reaches the loans with it.
+    """
+    history = history_loans(loan_facts(lib) if facts is None else facts)
     books = lib.books.select(F.col("isbn").alias("issued_book_isbn"), "category", "rental")
     staff = lib.employees.select(F.col("emp_id").alias("issued_emp_id"), "position")
     regs = lib.members.select(F.col("member_id").alias("issued_member_id"), "reg_date")
-    df = (loans.join(member, ["issued_member_id", "issued_date"], "left")
-          .join(book, ["issued_book_isbn", "issued_date"], "left")
-          .join(books, "issued_book_isbn", "left")
-          .join(staff, "issued_emp_id", "left")
-          .join(regs, "issued_member_id", "left"))
+    member = prior_history(history, "issued_member_id", "m").join(regs, "issued_member_id", "left")
+    book = prior_history(history, "issued_book_isbn", "b").join(books, "issued_book_isbn", "left")
+    df = (loans.join(member.withColumnRenamed("day", "issued_date"), ["issued_member_id", "issued_date"], "left")
+          .join(book.withColumnRenamed("day", "issued_date"), ["issued_book_isbn", "issued_date"], "left")
+          .join(staff, "issued_emp_id", "left"))
     return (df.fillna(0, ["m_loans", "m_returned", "m_late", "b_loans", "b_returned", "b_late"])
             .fillna(0.5, ["m_late_rate", "b_late_rate"])
             .fillna("unknown", CATEGORICAL)

@@ -21,10 +21,13 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
 
 def late_return_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Trains the late-return model, saves it to ``out/model`` and the scores of
-    recent and open loans to ``out/scores``; returns (issued_id, p_late)."""
+    recent and open loans to ``out/scores``; returns (issued_id, p_late). The
+    loans with their returns are kept in ``out/loans``, as three steps read them."""
     base = _out(spark, "late_return_model", out)
     lib = Library.read(spark, root)
-    write_table(lateness.loan_features(lib, lateness.model_loans(lib)), f"{base}/features")
+    write_table(lateness.loan_facts(lib), f"{base}/loans")
+    facts = spark.read.parquet(f"{base}/loans")
+    write_table(lateness.loan_features(lib, lateness.model_loans(lib, facts), facts), f"{base}/features")
     features = spark.read.parquet(f"{base}/features")
     train, scored = lateness.split(features)
     model = lateness.fit(train)

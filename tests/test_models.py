@@ -52,3 +52,15 @@ def test_late_features_use_only_earlier_facts(spark, data_dir):
     common = full.keys() & cut_rows.keys()
     assert len(common) > 1000
     assert [full[k] for k in sorted(common)] == [cut_rows[k] for k in sorted(common)]
+
+
+def test_late_features_move_loan_rows_few_times(spark, data_dir):
+    lib = Library.read(spark, f"{data_dir}/sf0.01")
+    facts = lateness.loan_facts(lib)
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert plan.count("Exchange hashpartitioning") == 2  # the loans, and the returns that join them
